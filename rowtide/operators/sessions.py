@@ -55,22 +55,14 @@ def _interval_us(us: Column) -> Column:
     return F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), secs)
 
 
-def tx_sessions(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED, parent_extra: list[str] | None = None) -> DataFrame:
-    """One row per transaction session.
-
-    Columns: ``tx_id, session_start, session_end, events`` and the per-kind
-    counts, ``last_ord`` (greatest arrival order), and the kept slots ``pu``,
-    ``cu``, ``pd``, ``cd`` (last event of each data kind, or NULL).
-    ``parent_extra`` names event columns carried in the parent-upsert slot.
-    """
+def session_aggregates(parent_extra: list[str] | None = None) -> list[Column]:
+    """Aggregates of one session over its events: bounds, counts, the
+    greatest arrival order and the four kept slots. All combine partially."""
     extra = list(parent_extra or [])
-    gap_us = spec.gap_us
     k = F.col("kind")
-    # Level 1: gap-wide buckets, combined map-side.
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(gap_us)).alias("_bucket")
     aggs = [
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.max(ord_struct()).alias("last_ord"),
         F.count(F.when(k.isin(S.TX_END, S.TX_OTHER), 1)).alias("markers"),
@@ -79,7 +71,22 @@ def tx_sessions(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED, parent_extra:
         aggs.append(F.count(F.when(k == kind, 1)).alias(name))
     for kind, (slot, cols) in _SLOTS.items():
         aggs.append(_slot(kind, cols, extra).alias(slot))
-    level1 = events.groupBy("tx_id", bucket).agg(*aggs)
+    return aggs
+
+
+def tx_sessions(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED, parent_extra: list[str] | None = None) -> DataFrame:
+    """One row per transaction session.
+
+    Columns: ``tx_id, session_start, session_end, events`` and the per-kind
+    counts, ``last_ord`` (greatest arrival order), and the kept slots ``pu``,
+    ``cu``, ``pd``, ``cd`` (last event of each data kind, or NULL).
+    ``parent_extra`` names event columns carried in the parent-upsert slot.
+    """
+    gap_us = spec.gap_us
+    # Level 1: gap-wide buckets, combined map-side.
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(gap_us)).alias("_bucket")
+    level1 = events.groupBy("tx_id", bucket).agg(*session_aggregates(parent_extra)).withColumnRenamed(
+        "session_start", "_first").withColumnRenamed("session_end", "_last")
 
     # Level 2: chain bucket summaries whose pause is at most the gap.
     width = _interval_us(F.unix_micros("_last") - F.unix_micros("_first") + F.lit(gap_us))
