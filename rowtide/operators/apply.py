@@ -56,13 +56,30 @@ def clock_column(clock) -> Column:
     return F.lit(str(clock)).cast("timestamp")
 
 
+def is_set(c: str) -> Column:
+    """Whether an upsert writes column ``c``: its value is not NULL.
+
+    Strict-mode changes carry an explicit ``set_<c>`` flag instead, so that
+    they can write a NULL (clear a column).
+    """
+    return F.col("set_" + c)
+
+
+def with_set_flags(changes: DataFrame) -> DataFrame:
+    """Add ``set_<c>`` flags where missing: partial upserts write non-NULLs."""
+    for c in VALUE_COLUMNS:
+        if "set_" + c not in changes.columns:
+            changes = changes.withColumn("set_" + c, F.col(c).isNotNull())
+    return changes
+
+
 def _agg_columns(is_up: Column, is_del: Column, co: Column) -> list[Column]:
     aggs = [
         F.max(F.when(is_del, co)).alias("_D"),
         F.max(F.when(is_up, co)).alias("_U"),
     ]
     for c in VALUE_COLUMNS:
-        aggs.append(F.max(F.when(is_up & F.col(c).isNotNull(), F.struct(co.alias("o"), F.col(c).alias("v")))).alias("_v_" + c))
+        aggs.append(F.max(F.when(is_up & is_set(c), F.struct(co.alias("o"), F.col(c).alias("v")))).alias("_v_" + c))
     return aggs
 
 
@@ -72,7 +89,7 @@ def _final_columns(clock: Column) -> list[Column]:
     cols = [F.col("sample_id")]
     for c in VALUE_COLUMNS:
         v = F.col("_v_" + c)
-        cols.append(F.when(D.isNull(), F.coalesce(v["v"], B[c])).when(v["o"] > D, v["v"]).alias(c))
+        cols.append(F.when(D.isNull(), F.when(v.isNotNull(), v["v"]).otherwise(B[c])).when(v["o"] > D, v["v"]).alias(c))
     cols.append(F.when(touched, clock).otherwise(B["updated_at"]).alias("updated_at"))
     return cols
 
@@ -85,17 +102,19 @@ def apply_changes(target: DataFrame, changes: DataFrame, clock=None) -> DataFram
     ``sample_id``.
     """
     clk = clock_column(clock)
+    flags = ["set_" + c for c in VALUE_COLUMNS]
     base = target.select(
         "sample_id",
         F.struct(*[F.col(c) for c in (*VALUE_COLUMNS, "updated_at")]).alias("_B"),
         F.lit(None).cast("string").alias("action"),
         *[F.lit(None).cast(t).alias(c) for c, t in zip(VALUE_COLUMNS, ("string", "string", "bigint", "string"))],
+        *[F.lit(None).cast("boolean").alias(f) for f in flags],
         F.lit(None).alias("change_ord"),
     )
-    ch = changes.select(
+    ch = with_set_flags(changes).select(
         "sample_id",
         F.lit(None).cast(base.schema["_B"].dataType).alias("_B"),
-        "action", *VALUE_COLUMNS, "change_ord",
+        "action", *VALUE_COLUMNS, *flags, "change_ord",
     )
     base = base.withColumn("change_ord", F.lit(None).cast(ch.schema["change_ord"].dataType))
     both = base.unionByName(ch)
@@ -148,7 +167,7 @@ def key_versions(target: DataFrame, changes: DataFrame, chunk_seconds: int = 60)
     co = F.col("change_ord")
     is_up = F.col("action") == UPSERT
     is_del = F.col("action") == DELETE
-    ch = changes.withColumn("_chunk", F.floor(F.unix_micros(co["o"]["ts"]) / F.lit(chunk_us)))
+    ch = with_set_flags(changes).withColumn("_chunk", F.floor(F.unix_micros(co["o"]["ts"]) / F.lit(chunk_us)))
     summ = ch.groupBy("sample_id", "_chunk").agg(F.count(F.lit(1)).alias("_n"), *_agg_columns(is_up, is_del, co))
     wk = Window.partitionBy("sample_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     state_cols = ["_D", "_U", *["_v_" + c for c in VALUE_COLUMNS]]
@@ -167,7 +186,7 @@ def key_versions(target: DataFrame, changes: DataFrame, chunk_seconds: int = 60)
         "*",
         D.alias("_rD"), U.alias("_rU"),
         *[F.greatest(
-            F.max(F.when(is_up & F.col(c).isNotNull(), F.struct(co.alias("o"), F.col(c).alias("v")))).over(wc),
+            F.max(F.when(is_up & is_set(c), F.struct(co.alias("o"), F.col(c).alias("v")))).over(wc),
             F.col("_p_v_" + c),
         ).alias("_r_" + c) for c in VALUE_COLUMNS],
         (F.col("_before") + F.row_number().over(Window.partitionBy("sample_id", "_chunk").orderBy(co))).alias("_ver"),
@@ -177,7 +196,7 @@ def key_versions(target: DataFrame, changes: DataFrame, chunk_seconds: int = 60)
     vals = []
     for c in VALUE_COLUMNS:
         v = F.col("_r_" + c)
-        val = F.when(rD.isNull(), F.coalesce(v["v"], B[c])).when(v["o"] > rD, v["v"])
+        val = F.when(rD.isNull(), F.when(v.isNotNull(), v["v"]).otherwise(B[c])).when(v["o"] > rD, v["v"])
         vals.append(F.when(present, val).alias(c))
     return x.select(
         "tx_id", "session_start", "emit_idx", "action", "sample_id",

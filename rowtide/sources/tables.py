@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,18 @@ def capture_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    Taken from ``spark.checkpoint.dir``; jobs that write never fall back to a
-    machine-local folder.
+    Taken from ``spark.checkpoint.dir``. Only a local-mode session without
+    the setting gets a folder of its own (and the setting is filled in);
+    on a cluster a missing setting is an error, never a machine-local folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
+    d = tempfile.mkdtemp(prefix="rowtide-")
+    spark.sparkContext.setCheckpointDir(d)
+    spark.conf.set("spark.checkpoint.dir", d)
     return d
 
 
