@@ -22,8 +22,13 @@ CHANGE_COLUMNS = [
     "sample_id", "first_name", "last_name", "info_id", "info",
 ]
 
-_NULL_S = F.lit(None).cast("string")
-_NULL_L = F.lit(None).cast("bigint")
+
+def _null_s():
+    return F.lit(None).cast("string")
+
+
+def _null_l():
+    return F.lit(None).cast("bigint")
 
 
 def merge_parent_child(sessions: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def _first_change(sessions: DataFrame) -> Column:
     )
     child_only = F.struct(
         F.lit(UPSERT).alias("action"), cu["parent_key"].alias("sample_id"),
-        _NULL_S.alias("first_name"), _NULL_S.alias("last_name"),
+        _null_s().alias("first_name"), _null_s().alias("last_name"),
         cu["info_id"].alias("info_id"), cu["info"].alias("info"),
     )
     return F.when(pu.isNotNull(), both).when(cu["parent_key"].isNotNull(), child_only)
@@ -86,11 +91,11 @@ def _second_change(sessions: DataFrame) -> Column:
     key = delete_key(sessions)
     delete = F.struct(
         F.lit(DELETE).alias("action"), key.alias("sample_id"),
-        _NULL_S.alias("first_name"), _NULL_S.alias("last_name"), _NULL_L.alias("info_id"), _NULL_S.alias("info"),
+        _null_s().alias("first_name"), _null_s().alias("last_name"), _null_l().alias("info_id"), _null_s().alias("info"),
     )
     patch = F.struct(
         F.lit(UPSERT).alias("action"), cd["parent_key"].alias("sample_id"),
-        _NULL_S.alias("first_name"), _NULL_S.alias("last_name"), _NULL_L.alias("info_id"), _NULL_S.alias("info"),
+        _null_s().alias("first_name"), _null_s().alias("last_name"), _null_l().alias("info_id"), _null_s().alias("info"),
     )
     return F.when(pd.isNotNull(), F.when(key > 0, delete)).when(cd["parent_key"].isNotNull(), patch)
 

@@ -20,6 +20,19 @@ from rowtide.sources import feed as FD
 from rowtide.sources import tables as T
 
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+SCAN_TOPICS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM change_feed
+WHERE topic IN ('labsrc.LabDb.dbo.Samples', 'labsrc.LabDb.dbo.SamplesAdditionalInfo')
+"""
+
+DEDUPE_FEED_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM change_feed
+"""
+
+
 # ---------------------------------------------------------------- building blocks
 
 def events_of(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED, extra=None) -> DataFrame:

@@ -21,6 +21,63 @@ from rowtide.sources import tables as T
 
 _MS = 1000
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+OFFSET_RANGES_SQL = """
+SELECT topic, "partition",
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       count(*) - count(DISTINCT "offset") AS repeats,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM change_feed
+GROUP BY topic, "partition"
+"""
+
+_CURRENT_COMMITS_SQL = """
+cur AS (
+  SELECT group_id, topic, "partition", committed_offset, committed_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                      ORDER BY committed_at DESC, committed_offset DESC) AS rn
+        FROM consumer_offsets)
+  WHERE rn = 1)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH """ + _CURRENT_COMMITS_SQL + """,
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_feed GROUP BY topic, "partition"),
+offs AS (SELECT DISTINCT topic, "partition", "offset" FROM change_feed)
+SELECT cur.group_id, cur.topic, cur."partition", cur.committed_offset, cur.committed_at,
+       ends.end_offset, ends.end_offset - cur.committed_offset AS lag,
+       (SELECT count(*) FROM offs o
+        WHERE o.topic = cur.topic AND o."partition" = cur."partition"
+          AND o."offset" >= cur.committed_offset) AS records_behind
+FROM cur LEFT JOIN ends ON ends.topic = cur.topic AND ends."partition" = cur."partition"
+"""
+
+RESUME_OFFSETS_SQL = """
+WITH """ + _CURRENT_COMMITS_SQL + """,
+bounds AS (SELECT topic, "partition", min("offset") AS mn, max("offset") AS mx
+           FROM change_feed GROUP BY topic, "partition"),
+gt AS (SELECT DISTINCT group_id, topic FROM consumer_offsets)
+SELECT gt.group_id, b.topic, b."partition", cur.committed_offset AS start_offset,
+       CASE WHEN cur.committed_offset IS NULL THEN 'missing'
+            WHEN cur.committed_offset < b.mn OR cur.committed_offset > b.mx + 1 THEN 'out_of_range'
+            ELSE 'ok' END AS status
+FROM gt JOIN bounds b ON b.topic = gt.topic
+LEFT JOIN cur ON cur.group_id = gt.group_id AND cur.topic = b.topic AND cur."partition" = b."partition"
+"""
+
+LATE_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_feed),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM d)
+SELECT topic, "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(prev) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM w
+WHERE prev IS NOT NULL AND epoch_us(prev) - epoch_us("timestamp") > 0
+"""
+
 
 def _ms(us):
     return F.floor(us / F.lit(_MS)).cast("bigint")
@@ -100,7 +157,8 @@ def displaced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     multi = sess.where(F.greatest(*[F.col(c) for c in counts]) > 1).select(
         "tx_id", "session_start", *counts, (total - kinds).alias("displaced")
     )
-    pu = SS.label_sessions(ev.where(F.col("kind") == S.PARENT_UPSERT), S.LAB_FEED)
+    # Sessions come from all events; only then keep the parent upserts.
+    pu = SS.label_sessions(ev, S.LAB_FEED).where(F.col("kind") == S.PARENT_UPSERT)
     keys = pu.groupBy("tx_id", "session_start").agg(F.countDistinct("event_key").alias("parent_keys"))
     out = multi.join(keys, ["tx_id", "session_start"], "left")
     return out.select(
@@ -300,10 +358,9 @@ def late_records(spark: SparkSession, tables_dir: str, threshold_ms: int = 0, ch
     x = feed.join(cm, ["topic", "partition", "_chunk"]).withColumn(
         "_before", F.greatest(F.max("timestamp").over(wc), F.col("_prev"))
     )
-    late = _ms(F.unix_micros("_before") - F.unix_micros("timestamp"))
-    x = x.where(F.col("_before").isNotNull()).select("topic", "partition", "offset", "timestamp",
-                                                     late.alias("lateness_ms"))
-    return x.where(F.col("lateness_ms") > F.lit(threshold_ms))
+    late_us = F.unix_micros("_before") - F.unix_micros("timestamp")
+    x = x.where(F.col("_before").isNotNull() & (late_us > F.lit(int(threshold_ms) * 1000)))
+    return x.select("topic", "partition", "offset", "timestamp", _ms(late_us).alias("lateness_ms"))
 
 
 # ---------------------------------------------------------------- approximate summaries

@@ -33,8 +33,14 @@ from rowtide.operators.events import ord_struct
 from rowtide.sources import tables as T
 
 UNUSABLE_KEY = "unusable_key"
-_NULL_S = F.lit(None).cast("string")
-_NULL_L = F.lit(None).cast("bigint")
+
+
+def _null_s():
+    return F.lit(None).cast("string")
+
+
+def _null_l():
+    return F.lit(None).cast("bigint")
 
 
 def _extra(spec: S.FeedSpec):
@@ -60,10 +66,10 @@ def _extra(spec: S.FeedSpec):
 def _change(action, key, first=None, last=None, info_id=None, info=None, sets=(False, False, False, False)):
     return F.struct(
         F.lit(action).alias("action"), key.alias("sample_id"),
-        (first if first is not None else _NULL_S).alias("first_name"),
-        (last if last is not None else _NULL_S).alias("last_name"),
-        (info_id if info_id is not None else _NULL_L).alias("info_id"),
-        (info if info is not None else _NULL_S).alias("info"),
+        (first if first is not None else _null_s()).alias("first_name"),
+        (last if last is not None else _null_s()).alias("last_name"),
+        (info_id if info_id is not None else _null_l()).alias("info_id"),
+        (info if info is not None else _null_s()).alias("info"),
         *[(s if isinstance(s, F.Column) else F.lit(s)).alias("set_" + c) for s, c in zip(sets, S.VALUE_COLUMNS)],
     )
 
