@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide import spec as S
 from rowtide.functions import json as J
-from rowtide.sources.feed import RECORD_ID
+from rowtide.sources.feed import RECORD_ID, spread_records
 
 # JSON insignificant white space before the first value.
 _OBJECT_START = r"^[ \t\n\r]*\{"
@@ -127,6 +127,7 @@ def records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None, extra:
     ensure_json_conf(feed)
     topics = list(topics) if topics is not None else list(spec.topics)
     src = feed.where(F.col("topic").isin(topics)) if topics else feed
+    src = spread_records(src)
     base = src.select("topic", "partition", "offset", "timestamp", parse_value(F.col("value")).alias("_v"))
     base = _classify(base, spec)
     fields = [
@@ -191,7 +192,8 @@ def parsed_records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     the classification and the chosen image, for the per-record reports.
     """
     ensure_json_conf(feed)
-    base = feed.select("topic", "partition", "offset", "timestamp", parse_value(F.col("value")).alias("_v"))
+    base = spread_records(feed).select(
+        "topic", "partition", "offset", "timestamp", parse_value(F.col("value")).alias("_v"))
     base = _classify(base.where(F.col("_v").isNotNull()), spec)
     return base.select(
         "topic", "partition", "offset", "timestamp",

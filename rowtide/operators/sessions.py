@@ -112,21 +112,21 @@ def session_buckets(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFra
     gap_us = spec.gap_us
     b = events.groupBy(
         "tx_id", F.floor(F.unix_micros("timestamp") / F.lit(gap_us)).alias("_bucket")
-    ).agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    ).agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.max(ord_struct()).alias("_lo"))
     w = Window.partitionBy("tx_id").orderBy("_first")
     prev_last = F.lag("_last").over(w)
     starts = F.when(
         prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) > F.lit(gap_us)), F.col("_first")
     )
-    b = b.withColumn("_start", starts)
-    return b.select(
-        "tx_id", "_bucket",
-        F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"),
-    )
+    b = b.withColumn("_start", starts).withColumn(
+        "session_start", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ws = Window.partitionBy("tx_id", "session_start")
+    return b.select("tx_id", "_bucket", "session_start", F.max("_lo").over(ws).alias("session_last_ord"))
 
 
 def label_sessions(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
-    """Events with the ``session_start`` of the session they belong to."""
+    """Events with the ``session_start`` and the greatest arrival order
+    (``session_last_ord``) of the session they belong to."""
     gap_us = spec.gap_us
     m = session_buckets(events, spec)
     e = events.withColumn("_bucket", F.floor(F.unix_micros("timestamp") / F.lit(gap_us)))

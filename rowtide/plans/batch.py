@@ -275,7 +275,8 @@ def upsert_keep_existing(spark: SparkSession, tables_dir: str, clock=None) -> Da
 
 
 def touch_updated_at(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
-    return A.touch_updated_at(T.target_table(spark, tables_dir), changes_of(spark, tables_dir), clock)
+    changes = T.materialize(changes_of(spark, tables_dir))
+    return A.touch_updated_at(T.target_table(spark, tables_dir), changes, clock)
 
 
 def delete_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +289,8 @@ def apply_ordered(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame
 
 
 def key_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.key_versions(T.target_table(spark, tables_dir), changes_of(spark, tables_dir))
+    changes = T.materialize(changes_of(spark, tables_dir))
+    return A.key_versions(T.target_table(spark, tables_dir), changes)
 
 
 def target_diff(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:

@@ -149,7 +149,7 @@ def split_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def displaced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions where a later event of a kind displaced an earlier one."""
-    ev = B.events_of(spark, tables_dir)
+    ev = T.materialize(B.events_of(spark, tables_dir))
     sess = SS.tx_sessions(ev)
     counts = ["parent_upserts", "child_upserts", "parent_deletes", "child_deletes"]
     kinds = sum((F.col(c) > 0).cast("bigint") for c in counts)
@@ -399,7 +399,7 @@ def approx_heavy_keys(spark: SparkSession, tables_dir: str, share: float = 0.01)
     task), so the shares here are exact. The total is one row, broadcast
     against the per-key counts.
     """
-    ch = B.changes_of(spark, tables_dir)
+    ch = T.materialize(B.changes_of(spark, tables_dir))
     per = ch.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
     total = ch.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
     j = per.join(F.broadcast(total), "_one")

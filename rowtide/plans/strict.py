@@ -77,11 +77,10 @@ def _change(action, key, first=None, last=None, info_id=None, info=None, sets=(F
 def strict_changes(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     """One or two changes per accepted event, ordered by (session close, event).
 
-    A narrow transformation plus the join that labels events with their
-    session's closing order; no event list is ever collected.
+    A narrow transformation after the join that labels events with their
+    session and its closing order; no event list is ever collected.
     """
-    sessions = SS.tx_sessions(events, spec).select("tx_id", "session_start", "last_ord")
-    ev = SS.label_sessions(events, spec).join(sessions, ["tx_id", "session_start"])
+    ev = SS.label_sessions(events, spec).withColumnRenamed("session_last_ord", "last_ord")
     k = F.col("kind")
     key = F.col("event_key")
     pk = F.col("parent_key")
@@ -131,5 +130,5 @@ def strict_rejected(events: DataFrame) -> DataFrame:
 
 def sync_strict(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED, clock=None) -> DataFrame:
     """The target table after the feed, in strict mode."""
-    events = E.accepted_events(T.feed_table(spark, tables_dir), spec, extra=_extra(spec))
+    events = T.materialize(E.accepted_events(T.feed_table(spark, tables_dir), spec, extra=_extra(spec)))
     return A.apply_changes(T.target_table(spark, tables_dir), strict_changes(events, spec), clock)

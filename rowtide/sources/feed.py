@@ -67,6 +67,25 @@ def scan_topics(feed: DataFrame, topics) -> DataFrame:
     return feed.where(F.col("topic").isin(list(topics))).select(*FEED_COLUMNS)
 
 
+def spread_records(feed: DataFrame) -> DataFrame:
+    """Give a small batch input enough partitions for the CPU-heavy parse.
+
+    A large feed already has far more file splits than cores and is left
+    alone. A feed with fewer splits than the default parallelism (a few
+    large Parquet row groups, say) is hash-partitioned by record id into
+    the shuffle partitions; the later de-duplication on the record id then
+    reuses that partitioning instead of shuffling again. Streams are left as
+    they arrive.
+    """
+    if feed.isStreaming:
+        return feed
+    spark = feed.sparkSession
+    if feed.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return feed
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return feed.repartition(n, *RECORD_ID)
+
+
 def dedupe_feed(feed: DataFrame) -> DataFrame:
     """One row per broker record ``(topic, partition, offset)``.
 

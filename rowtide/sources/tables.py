@@ -62,6 +62,19 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a derived table that feeds several consumers.
+
+    A reliable checkpoint in the shared folder: the table is computed once,
+    survives the loss of executors, and later reads do not parse the feed
+    again.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder of ``job`` under the shared folder, stable for the same inputs,
     so that a rerun finds what an earlier run wrote."""
