@@ -1,4 +1,4 @@
-"""Column expressions over VARIANT values parsed from change-event JSON.
+"""Expressions over VARIANT values parsed from change-event JSON.
 
 Change images are dynamic: the same field may arrive as a number, a numeric
 string, a padded string, a boolean, JSON null or not at all, and names are
@@ -6,10 +6,17 @@ case-sensitive with hand-listed aliases. A ``from_json`` struct cannot hold
 both ``id`` and ``Id``, so values are parsed once into VARIANT and read with
 ``try_variant_get``. Everything here is a built-in expression, so it stays in
 whole-stage codegen and never leaves the JVM.
+
+Inputs are SQL text (a column name or an expression) and every function
+returns a Column built from one SQL expression: composing the text in
+Python and parsing it once on the JVM keeps plan construction cheap.
+Functions ending in ``_sql`` return the text itself, for composition.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,158 +25,196 @@ _INT_RE = r"^[+-]?[0-9]+\z"
 # A plain decimal, optionally with an exponent.
 _DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _WS_EDGES = r"^\s+|\s+$"
+_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
-def field(v: Column, name: str) -> Column:
-    """The top-level field ``name`` of object ``v`` as VARIANT; NULL when absent."""
-    return F.try_variant_get(v, f"$['{name}']", "variant")
+def lit(s: str | None) -> str:
+    """A SQL string literal."""
+    if s is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def path(v: Column, *names: str) -> Column:
-    """A nested field as VARIANT; NULL when any step is absent or not an object."""
-    p = "$" + "".join(f"['{n}']" for n in names)
-    return F.try_variant_get(v, p, "variant")
+def _path(*names: str) -> str:
+    out = "$"
+    for n in names:
+        out += "." + n if _IDENT.fullmatch(n) else "['" + n.replace("'", "\\'") + "']"
+    return out
 
 
-def kind(x: Column) -> Column:
-    """JSON type of a VARIANT: number, string, boolean, null, object or array.
+def field_sql(v: str, *names: str) -> str:
+    """A (nested) field of VARIANT ``v``; NULL when absent or not an object."""
+    return f"try_variant_get({v}, {lit(_path(*names))}, 'variant')"
 
-    NULL when the value is absent.
-    """
-    s = F.schema_of_variant(x)
+
+def kind_sql(x: str) -> str:
+    s = f"schema_of_variant({x})"
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {s} = 'VOID' THEN 'null' "
+        f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+        f"ELSE 'number' END"
     )
 
 
-def is_object(x: Column) -> Column:
-    """True when the VARIANT is a JSON object (never NULL)."""
-    return F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
+def is_object_sql(x: str) -> str:
+    return f"coalesce(startswith(schema_of_variant({x}), 'OBJECT'), false)"
 
 
-def present(x: Column, k: Column | None = None) -> Column:
-    """True when the field exists and is not JSON null."""
+def present_sql(x: str, k: str | None = None) -> str:
     if k is not None:
-        return F.coalesce(k != "null", F.lit(False))
-    return x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(True))
+        return f"coalesce({k} <> 'null', false)"
+    return f"({x} IS NOT NULL AND NOT coalesce(is_variant_null({x}), true))"
 
 
-def staged(prefix: str, name: str) -> tuple[Column, Column]:
-    """The field ``name`` staged by :func:`with_fields`, and its kind.
+def text_sql(x: str, null_text: str | None = "null", k: str | None = None) -> str:
+    k = k or f"({kind_sql(x)})"
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {k} = 'null' THEN {lit(null_text)} "
+        f"WHEN {k} IN ('object', 'array') THEN '' ELSE try_variant_get({x}, '$', 'string') END"
+    )
 
-    Column names carry the field name in hex, because Spark resolves column
-    names without regard to case while JSON field names are case-sensitive.
-    """
-    c = prefix + name.encode("utf-8").hex()
-    return F.col(c), F.col(c + "__k")
 
+def text_or_empty_sql(x: str, k: str | None = None) -> str:
+    return f"coalesce({text_sql(x, '', k)}, '')"
 
-def with_fields(df, src: str, names, prefix: str):
-    """Add each top-level field of VARIANT column ``src`` and its JSON kind,
-    read back with :func:`staged`.
 
-    Materialising the field and its kind once keeps later expressions small,
-    so the projection stays within whole-stage code generation limits.
+def coerce_key_sql(x: str, k: str | None = None) -> str:
+    k = k or f"({kind_sql(x)})"
+    s = f"try_variant_get({x}, '$', 'string')"
+    return (
+        f"CASE WHEN {k} = 'number' THEN try_variant_get({x}, '$', 'bigint') "
+        f"WHEN {k} = 'string' AND {s} RLIKE {lit(_INT_RE)} THEN try_cast({s} AS BIGINT) END"
+    )
+
+
+def coerce_lenient_sql(x: str, k: str | None = None) -> str:
+    k = k or f"({kind_sql(x)})"
+    s = f"regexp_replace(try_variant_get({x}, '$', 'string'), {lit(_WS_EDGES)}, '')"
+    as_text = (
+        f"CASE WHEN {s} RLIKE {lit(_INT_RE)} THEN try_cast({s} AS BIGINT) "
+        f"WHEN {s} RLIKE {lit(_DEC_RE)} THEN try_cast(try_cast({s} AS DOUBLE) AS BIGINT) ELSE CAST(0 AS BIGINT) END"
+    )
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS BIGINT) "
+        f"WHEN {k} = 'number' THEN try_variant_get({x}, '$', 'bigint') "
+        f"WHEN {k} = 'string' THEN {as_text} "
+        f"WHEN {k} = 'boolean' THEN CAST(try_variant_get({x}, '$', 'boolean') AS BIGINT) "
+        f"ELSE CAST(0 AS BIGINT) END"
+    )
+
+
+# ---------------------------------------------------------------- Column API
+
+def field(v: str, *names: str) -> Column:
+    """A (nested) field as VARIANT; NULL when absent or not an object."""
+    return F.expr(field_sql(v, *names))
+
+
+def kind(x: str) -> Column:
+    """JSON type of a VARIANT: number, string, boolean, null, object or array.
+
+    NULL when the value is absent.
     """
-    names = list(dict.fromkeys(names))
-    cols = {n: prefix + n.encode("utf-8").hex() for n in names}
-    df = df.select("*", *[field(F.col(src), n).alias(c) for n, c in cols.items()])
-    return df.select("*", *[kind(F.col(c)).alias(c + "__k") for c in cols.values()])
+    return F.expr(kind_sql(x))
+
+
+def is_object(x: str) -> Column:
+    """True when the VARIANT is a JSON object (never NULL)."""
+    return F.expr(is_object_sql(x))
+
+
+def present(x: str, k: str | None = None) -> Column:
+    """True when the field exists and is not JSON null."""
+    return F.expr(present_sql(x, k))
 
 
-def text(x: Column, null_text: str | None = "null", k: Column | None = None) -> Column:
+def text(x: str, null_text: str | None = "null", k: str | None = None) -> Column:
     """Render a JSON value as text.
 
     A string as is, a number as its JSON text, ``true``/``false``, an object or
     array as the empty text, and JSON null as ``null_text``. Absent gives NULL.
     """
-    k = kind(x) if k is None else k
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(k == "null", F.lit(null_text).cast("string"))
-        .when(k.isin("object", "array"), F.lit(""))
-        .otherwise(F.try_variant_get(x, "$", "string"))
-    )
+    return F.expr(text_sql(x, null_text, k))
 
 
-def text_or_empty(x: Column, k: Column | None = None) -> Column:
+def text_or_empty(x: str, k: str | None = None) -> Column:
     """Text of a JSON value where JSON null, absence and containers give ``""``."""
-    return F.coalesce(text(x, "", k), F.lit(""))
-
-
-def strict_long_of_text(s: Column) -> Column:
-    """Text that is exactly an optional sign and ASCII digits, within 64 bits."""
-    return F.when(s.rlike(_INT_RE), s.try_cast("bigint"))
+    return F.expr(text_or_empty_sql(x, k))
 
 
-def coerce_key(x: Column, k: Column | None = None) -> Column:
+def coerce_key(x: str, k: str | None = None) -> Column:
     """Strict key rule: a number truncated toward zero; text only when it is a
     plain signed integer within 64 bits; anything else NULL."""
-    k = kind(x) if k is None else k
-    s = F.try_variant_get(x, "$", "string")
-    return (
-        F.when(k == "number", F.try_variant_get(x, "$", "bigint"))
-        .when(k == "string", F.when(s.rlike(_INT_RE), s.try_cast("bigint")))
-    )
+    return F.expr(coerce_key_sql(x, k))
 
 
-def coerce_lenient(x: Column, k: Column | None = None) -> Column:
+def coerce_lenient(x: str, k: str | None = None) -> Column:
     """Lenient id rule: numbers as in :func:`coerce_key`; text trimmed of white
     space, then an integer or a decimal truncated toward zero; ``true`` 1,
     ``false`` 0; anything else 0. Values beyond 64 bits give NULL. Absent
     gives NULL."""
-    k = kind(x) if k is None else k
-    s = F.regexp_replace(F.try_variant_get(x, "$", "string"), _WS_EDGES, "")
-    as_text = (
-        F.when(s.rlike(_INT_RE), s.try_cast("bigint"))
-        .when(s.rlike(_DEC_RE), s.try_cast("double").try_cast("bigint"))
-        .otherwise(F.lit(0).cast("bigint"))
-    )
-    return (
-        F.when(x.isNull(), F.lit(None).cast("bigint"))
-        .when(k == "number", F.try_variant_get(x, "$", "bigint"))
-        .when(k == "string", as_text)
-        .when(k == "boolean", F.try_variant_get(x, "$", "boolean").cast("bigint"))
-        .otherwise(F.lit(0).cast("bigint"))
-    )
+    return F.expr(coerce_lenient_sql(x, k))
 
 
-def resolve_key(prefix: str, aliases) -> tuple[Column, Column]:
-    """First alias present and not JSON null, coerced by the strict key rule.
+def object_keys_sql(v: str) -> str:
+    return f"array_sort(map_keys(try_variant_get({v}, '$', 'map<string,variant>')))"
+
 
-    Reads the columns added by :func:`with_fields` under ``prefix``. Returns
-    ``(key, source)``. An unusable value gives 0 and later aliases are not
-    tried; when no alias is present both are NULL.
+def object_keys(v: str) -> Column:
+    """Distinct top-level field names of a JSON object, sorted by code point."""
+    return F.expr(object_keys_sql(v))
+
+
+# ---------------------------------------------------------------- staged fields
+
+def staged_names(prefix: str, name: str) -> tuple[str, str]:
+    """Column names of a field staged by :func:`with_fields` and of its kind.
+
+    Names carry the field name in hex, because Spark resolves column names
+    without regard to case while JSON field names are case-sensitive.
     """
-    key = F.lit(None).cast("bigint")
-    source = F.lit(None).cast("string")
-    for name in reversed(list(aliases)):
-        f, k = staged(prefix, name)
-        key = F.when(present(f, k), F.coalesce(coerce_key(f, k), F.lit(0).cast("bigint"))).otherwise(key)
-        source = F.when(present(f, k), F.lit(name)).otherwise(source)
-    return key, source
+    c = prefix + name.encode("utf-8").hex()
+    return c, c + "__k"
 
 
-def first_text(prefix: str, aliases) -> Column:
-    """Name from the first spelling when present and not null, else the last
-    spelling's text; JSON null, absence and containers give ``""``.
+def with_fields(df, src: str, names, prefix: str):
+    """Add each top-level field of VARIANT column ``src`` and its JSON kind.
 
-    Reads the columns added by :func:`with_fields` under ``prefix``.
+    Materialising the field and its kind once keeps later expressions small,
+    so the projection stays within whole-stage code generation limits.
     """
-    names = list(aliases)
-    out = text_or_empty(*staged(prefix, names[-1]))
-    for name in reversed(names[:-1]):
-        f, k = staged(prefix, name)
-        out = F.when(present(f, k), text_or_empty(f, k)).otherwise(out)
-    return out
+    names = list(dict.fromkeys(names))
+    cols = {n: staged_names(prefix, n) for n in names}
+    df = df.selectExpr("*", *[f"{field_sql(src, n)} AS {c}" for n, (c, _) in cols.items()])
+    return df.selectExpr("*", *[f"{kind_sql(c)} AS {k}" for c, k in cols.values()])
 
 
-def object_keys(v: Column) -> Column:
-    """Distinct top-level field names of a JSON object, sorted by code point."""
-    return F.array_sort(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")))
+def resolve_key_sql(prefix: str, aliases) -> tuple[str, str]:
+    """First alias present and not JSON null, coerced by the strict key rule.
+
+    Reads fields staged by :func:`with_fields` under ``prefix``. Returns
+    ``(key, source)`` SQL. An unusable value gives 0 and later aliases are
+    not tried; when no alias is present both are NULL.
+    """
+    key, source = [], []
+    for name in aliases:
+        f, k = staged_names(prefix, name)
+        cond = present_sql(f, k)
+        key.append(f"WHEN {cond} THEN coalesce({coerce_key_sql(f, k)}, CAST(0 AS BIGINT))")
+        source.append(f"WHEN {cond} THEN {lit(name)}")
+    return "CASE " + " ".join(key) + " END", "CASE " + " ".join(source) + " END"
+
+
+def first_text_sql(prefix: str, aliases) -> str:
+    """Name from the first spelling present and not null, else the last
+    spelling's text; JSON null, absence and containers give ``""``."""
+    names = list(aliases)
+    parts = []
+    for name in names[:-1]:
+        f, k = staged_names(prefix, name)
+        parts.append(f"WHEN {present_sql(f, k)} THEN {text_or_empty_sql(f, k)}")
+    f, k = staged_names(prefix, names[-1])
+    if not parts:
+        return text_or_empty_sql(f, k)
+    return "CASE " + " ".join(parts) + f" ELSE {text_or_empty_sql(f, k)} END"

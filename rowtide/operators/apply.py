@@ -74,23 +74,28 @@ def with_set_flags(changes: DataFrame) -> DataFrame:
 
 
 def _agg_columns(is_up: Column, is_del: Column, co: Column) -> list[Column]:
+    """Per-key aggregates: last delete and upsert order, and per column the
+    last written value with its order. Expects ``action``, ``change_ord`` and
+    the ``set_<c>`` flags."""
     aggs = [
-        F.max(F.when(is_del, co)).alias("_D"),
-        F.max(F.when(is_up, co)).alias("_U"),
+        f"max(CASE WHEN action = '{DELETE}' THEN change_ord END) AS _D",
+        f"max(CASE WHEN action = '{UPSERT}' THEN change_ord END) AS _U",
     ]
     for c in VALUE_COLUMNS:
-        aggs.append(F.max(F.when(is_up & is_set(c), F.struct(co.alias("o"), F.col(c).alias("v")))).alias("_v_" + c))
-    return aggs
+        aggs.append(f"max(CASE WHEN action = '{UPSERT}' AND set_{c} THEN named_struct('o', change_ord, 'v', {c}) END)"
+                    f" AS _v_{c}")
+    return [F.expr(a) for a in aggs]
 
 
 def _final_columns(clock: Column) -> list[Column]:
-    D, U, B = F.col("_D"), F.col("_U"), F.col("_B")
-    touched = U.isNotNull() & (D.isNull() | (U > D))
     cols = [F.col("sample_id")]
     for c in VALUE_COLUMNS:
-        v = F.col("_v_" + c)
-        cols.append(F.when(D.isNull(), F.when(v.isNotNull(), v["v"]).otherwise(B[c])).when(v["o"] > D, v["v"]).alias(c))
-    cols.append(F.when(touched, clock).otherwise(B["updated_at"]).alias("updated_at"))
+        cols.append(F.expr(
+            f"CASE WHEN _D IS NULL THEN CASE WHEN _v_{c} IS NOT NULL THEN _v_{c}.v ELSE _B.{c} END "
+            f"WHEN _v_{c}.o > _D THEN _v_{c}.v END AS {c}"
+        ))
+    touched = F.expr("_U IS NOT NULL AND (_D IS NULL OR _U > _D)")
+    cols.append(F.when(touched, clock).otherwise(F.col("_B.updated_at")).alias("updated_at"))
     return cols
 
 

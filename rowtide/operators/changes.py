@@ -70,34 +70,27 @@ def child_delete_patch(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _first_change(sessions: DataFrame) -> Column:
-    key, _ = upsert_key(sessions)
-    pu, cu = F.col("pu"), F.col("cu")
-    both = F.struct(
-        F.lit(UPSERT).alias("action"), key.alias("sample_id"),
-        pu["first_name"].alias("first_name"), pu["last_name"].alias("last_name"),
-        cu["info_id"].alias("info_id"), cu["info"].alias("info"),
-    )
-    child_only = F.struct(
-        F.lit(UPSERT).alias("action"), cu["parent_key"].alias("sample_id"),
-        _null_s().alias("first_name"), _null_s().alias("last_name"),
-        cu["info_id"].alias("info_id"), cu["info"].alias("info"),
-    )
-    return F.when(pu.isNotNull(), both).when(cu["parent_key"].isNotNull(), child_only)
+_VALUES = "'first_name', {f}, 'last_name', {l}, 'info_id', {i}, 'info', {t}"
+_NO_VALUES = _VALUES.format(f="CAST(NULL AS STRING)", l="CAST(NULL AS STRING)", i="CAST(NULL AS BIGINT)",
+                            t="CAST(NULL AS STRING)")
+_UPSERT_KEY = "coalesce(pu.event_key, cu.parent_key, CAST(0 AS BIGINT))"
+_DELETE_KEY = "coalesce(pd.event_key, CAST(0 AS BIGINT))"
 
 
-def _second_change(sessions: DataFrame) -> Column:
-    pd, cd = F.col("pd"), F.col("cd")
-    key = delete_key(sessions)
-    delete = F.struct(
-        F.lit(DELETE).alias("action"), key.alias("sample_id"),
-        _null_s().alias("first_name"), _null_s().alias("last_name"), _null_l().alias("info_id"), _null_s().alias("info"),
-    )
-    patch = F.struct(
-        F.lit(UPSERT).alias("action"), cd["parent_key"].alias("sample_id"),
-        _null_s().alias("first_name"), _null_s().alias("last_name"), _null_l().alias("info_id"), _null_s().alias("info"),
-    )
-    return F.when(pd.isNotNull(), F.when(key > 0, delete)).when(cd["parent_key"].isNotNull(), patch)
+def _first_change_sql() -> str:
+    both = (f"named_struct('action', '{UPSERT}', 'sample_id', {_UPSERT_KEY}, "
+            + _VALUES.format(f="pu.first_name", l="pu.last_name", i="cu.info_id", t="cu.info") + ")")
+    child_only = (f"named_struct('action', '{UPSERT}', 'sample_id', cu.parent_key, "
+                  + _VALUES.format(f="CAST(NULL AS STRING)", l="CAST(NULL AS STRING)", i="cu.info_id", t="cu.info")
+                  + ")")
+    return f"CASE WHEN pu IS NOT NULL THEN {both} WHEN cu.parent_key IS NOT NULL THEN {child_only} END"
+
+
+def _second_change_sql() -> str:
+    delete = f"named_struct('action', '{DELETE}', 'sample_id', {_DELETE_KEY}, {_NO_VALUES})"
+    patch = f"named_struct('action', '{UPSERT}', 'sample_id', cd.parent_key, {_NO_VALUES})"
+    return (f"CASE WHEN pd IS NOT NULL THEN CASE WHEN {_DELETE_KEY} > 0 THEN {delete} END "
+            f"WHEN cd.parent_key IS NOT NULL THEN {patch} END")
 
 
 def route_changes(sessions: DataFrame, keep_order: bool = True) -> DataFrame:
@@ -107,25 +100,16 @@ def route_changes(sessions: DataFrame, keep_order: bool = True) -> DataFrame:
     ``change_ord`` is kept for ordered application unless ``keep_order`` is
     false.
     """
-    first = _first_change(sessions)
-    second = _second_change(sessions)
-    arr = F.filter(
-        F.array(
-            F.struct(F.lit(0).alias("emit_idx"), first.alias("c")),
-            F.struct(F.lit(1).alias("emit_idx"), second.alias("c")),
-        ),
-        lambda x: x["c"].isNotNull(),
-    )
-    out = sessions.select("tx_id", "session_start", "session_end", "last_ord", F.inline(arr))
+    arr = (f"filter(array(named_struct('emit_idx', 0, 'c', {_first_change_sql()}), "
+           f"named_struct('emit_idx', 1, 'c', {_second_change_sql()})), x -> x.c IS NOT NULL)")
+    out = sessions.selectExpr("tx_id", "session_start", "session_end", "last_ord", f"inline({arr})")
     cols = [
-        "tx_id", "session_start", "session_end", "emit_idx",
-        F.col("c.action").alias("action"), F.col("c.sample_id").alias("sample_id"),
-        F.col("c.first_name").alias("first_name"), F.col("c.last_name").alias("last_name"),
-        F.col("c.info_id").alias("info_id"), F.col("c.info").alias("info"),
+        "tx_id", "session_start", "session_end", "emit_idx", "c.action AS action", "c.sample_id AS sample_id",
+        "c.first_name AS first_name", "c.last_name AS last_name", "c.info_id AS info_id", "c.info AS info",
     ]
     if keep_order:
-        cols.append(F.struct(F.col("last_ord").alias("o"), F.col("emit_idx").alias("i")).alias("change_ord"))
-    return out.select(*cols)
+        cols.append("named_struct('o', last_ord, 'i', emit_idx) AS change_ord")
+    return out.selectExpr(*cols)
 
 
 def public_changes(changes: DataFrame) -> DataFrame:

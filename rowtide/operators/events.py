@@ -19,6 +19,8 @@ from rowtide.sources.feed import RECORD_ID, spread_records
 
 # JSON insignificant white space before the first value.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# END in any ASCII case.
+_END_RE = r"^(?i:end)\z"
 
 
 def ensure_json_conf(df: DataFrame) -> None:
@@ -26,6 +28,10 @@ def ensure_json_conf(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def decode_value_sql(value: str) -> str:
+    return f"make_valid_utf8(CAST({value} AS STRING))"
+
+
 def decode_value(value: Column) -> Column:
     """UTF-8 text of the value bytes; each ill-formed byte run becomes U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -36,22 +42,24 @@ def decode_envelope(feed: DataFrame) -> DataFrame:
     return feed.select("topic", "partition", "offset", "timestamp", decode_value(F.col("value")).alias("value_text"))
 
 
-def parse_value(value: Column) -> Column:
+def parse_value_sql(value: str = "value") -> str:
+    """SQL of :func:`parse_value`."""
+    t = decode_value_sql(value)
+    return f"CASE WHEN {t} RLIKE {J.lit(_OBJECT_START)} THEN try_parse_json({t}) END"
+
+
+def parse_value(value: str = "value") -> Column:
     """The value as a VARIANT object, or NULL when it is not one JSON object.
 
     Text after the first complete value is ignored; NULL, empty text, single
     quotes, arrays and scalars give NULL.
     """
-    t = decode_value(value)
-    return F.when(t.rlike(_OBJECT_START), F.try_parse_json(t))
+    return F.expr(parse_value_sql(value))
 
 
 def ord_struct() -> Column:
     """Arrival order of an event: timestamp, then topic, partition, offset."""
-    return F.struct(
-        F.col("timestamp").alias("ts"), F.col("topic").alias("topic"),
-        F.col("partition").alias("partition"), F.col("offset").alias("offset"),
-    )
+    return F.expr("named_struct('ts', timestamp, 'topic', topic, 'partition', partition, 'offset', offset)")
 
 
 def table_name(topic: Column) -> Column:
@@ -60,58 +68,52 @@ def table_name(topic: Column) -> Column:
 
 
 def _classify(df: DataFrame, spec: S.FeedSpec) -> DataFrame:
-    """Add ``op``, ``tx_id``, ``kind`` and the chosen ``_img`` to parsed rows.
+    """Add ``op``, ``tx_id``, ``_kind`` and the chosen ``_img`` to parsed rows.
 
     Expects ``topic`` and the VARIANT ``_v``. Fields are materialised once
     (see :func:`rowtide.functions.json.with_fields`) to keep the generated
     code small.
     """
     df = J.with_fields(df, "_v", ["op", "after", "before", "status", "id"], "_r_")
-    df = df.select("*", J.path(F.col("_v"), "transaction", "id").alias("_tx_txid"))
-    df = df.select("*", J.kind(F.col("_tx_txid")).alias("_tx_txid__k"))
+    df = df.selectExpr("*", f"{J.field_sql('_v', 'transaction', 'id')} AS _tx_txid")
+    df = df.selectExpr("*", f"{J.kind_sql('_tx_txid')} AS _tx_txid__k")
 
     def r(n):
         if n == "txid":
-            return F.col("_tx_txid"), F.col("_tx_txid__k")
-        return J.staged("_r_", n)
-
-    topic = F.col("topic")
-    op = J.text_or_empty(*r("op"))
-    status = J.text_or_empty(*r("status"))
-    is_marker = topic.endswith(spec.marker_suffix)
-    is_parent = topic.endswith(spec.parent_suffix)
-    is_child = topic.endswith(spec.child_suffix)
-    after_p = J.present(*r("after"))
-    before_p = J.present(*r("before"))
-    df = df.select(
+            return "_tx_txid", "_tx_txid__k"
+        return J.staged_names("_r_", n)
+
+    op = J.text_or_empty_sql(*r("op"))
+    status = J.text_or_empty_sql(*r("status"))
+    is_marker = f"endswith(topic, {J.lit(spec.marker_suffix)})"
+    is_parent = f"endswith(topic, {J.lit(spec.parent_suffix)})"
+    is_child = f"endswith(topic, {J.lit(spec.child_suffix)})"
+    after_p = J.present_sql(*r("after"))
+    before_p = J.present_sql(*r("before"))
+    df = df.selectExpr(
         "*",
-        op.alias("op"),
-        F.when(is_marker, J.text_or_empty(*r("id"))).otherwise(J.text_or_empty(*r("txid"))).alias("tx_id"),
-        F.when(F.col("_v").isNull(), F.lit(None).cast("string"))
-        .when(is_marker, F.when(status.rlike(r"^(?i:end)\z"), S.TX_END).otherwise(S.TX_OTHER))
-        .when(is_parent & after_p, S.PARENT_UPSERT)
-        .when(is_parent & (op == "d") & before_p, S.PARENT_DELETE)
-        .when(is_child & op.isin("c", "u") & after_p, S.CHILD_UPSERT)
-        .when(is_child & (op == "d") & before_p, S.CHILD_DELETE)
-        .alias("_kind"),
+        f"{op} AS op",
+        f"CASE WHEN {is_marker} THEN {J.text_or_empty_sql(*r('id'))} ELSE {J.text_or_empty_sql(*r('txid'))} END"
+        " AS tx_id",
     )
-    k = F.col("_kind")
-    return df.select(
+    kind = (
+        f"CASE WHEN _v IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN {is_marker} THEN CASE WHEN {status} RLIKE {J.lit(_END_RE)} THEN '{S.TX_END}' ELSE '{S.TX_OTHER}' END "
+        f"WHEN {is_parent} AND {after_p} THEN '{S.PARENT_UPSERT}' "
+        f"WHEN {is_parent} AND op = 'd' AND {before_p} THEN '{S.PARENT_DELETE}' "
+        f"WHEN {is_child} AND op IN ('c', 'u') AND {after_p} THEN '{S.CHILD_UPSERT}' "
+        f"WHEN {is_child} AND op = 'd' AND {before_p} THEN '{S.CHILD_DELETE}' END"
+    )
+    df = df.selectExpr("*", f"{kind} AS _kind")
+    after, before = r("after")[0], r("before")[0]
+    return df.selectExpr(
         "*",
-        F.when(k.isin(S.PARENT_UPSERT, S.CHILD_UPSERT), r("after")[0])
-        .when(k.isin(S.PARENT_DELETE, S.CHILD_DELETE), r("before")[0]).alias("_img"),
+        f"CASE WHEN _kind IN ('{S.PARENT_UPSERT}', '{S.CHILD_UPSERT}') THEN {after} "
+        f"WHEN _kind IN ('{S.PARENT_DELETE}', '{S.CHILD_DELETE}') THEN {before} END AS _img",
     )
 
 
-def tx_id_of(v: Column, spec: S.FeedSpec) -> Column:
-    """Source transaction id: ``id`` on a marker topic, else ``transaction.id``;
-    the empty text when missing."""
-    return F.when(
-        F.col("topic").endswith(spec.marker_suffix), J.text_or_empty(J.field(v, "id"))
-    ).otherwise(J.text_or_empty(J.path(v, "transaction", "id")))
-
-
-ExtraFn = Callable[[Column, Column], dict]
+ExtraFn = Callable[[str, str], dict]
 
 
 def records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None, extra: ExtraFn | None = None,
@@ -122,51 +124,51 @@ def records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None, extra:
     accepted events, else ``invalid``, ``unclassified`` or ``no_tx_id`` (the
     first that applies). Projected columns are typed and small, and the
     VARIANT is dropped before the de-duplicating shuffle. ``extra`` may add
-    columns computed from ``(value, image)``.
+    columns: it gets the SQL names of the value and of the chosen image and
+    returns ``{name: Column}``.
     """
     ensure_json_conf(feed)
     topics = list(topics) if topics is not None else list(spec.topics)
     src = feed.where(F.col("topic").isin(topics)) if topics else feed
     src = spread_records(src)
-    base = src.select("topic", "partition", "offset", "timestamp", parse_value(F.col("value")).alias("_v"))
+    base = src.selectExpr("topic", "partition", "offset", "timestamp", f"{parse_value_sql('value')} AS _v")
     base = _classify(base, spec)
     fields = [
         *spec.upsert_key_fields, *spec.delete_key_fields, *spec.first_name_fields, *spec.last_name_fields,
         spec.child_id_field, spec.child_parent_field, spec.child_text_field,
     ]
     base = J.with_fields(base, "_img", fields, "_i_")
-    base = base.select("*", J.is_object(F.col("_img")).alias("_img_obj"))
-
-    def i(n):
-        return J.staged("_i_", n)
-
-    k = F.col("_kind")
-    is_data = k.isin(*S.DATA_KINDS)
+    base = base.selectExpr("*", f"{J.is_object_sql('_img')} AS _img_obj")
     reason = (
-        F.when(F.col("_v").isNull(), S.INVALID)
-        .when(k.isNull(), S.UNCLASSIFIED)
-        .when(is_data & ~F.col("_img_obj"), S.INVALID)
-        .when(F.col("tx_id") == "", S.NO_TX_ID)
+        f"CASE WHEN _v IS NULL THEN '{S.INVALID}' WHEN _kind IS NULL THEN '{S.UNCLASSIFIED}' "
+        f"WHEN _kind IN {tuple(S.DATA_KINDS)} AND NOT _img_obj THEN '{S.INVALID}' "
+        f"WHEN tx_id = '' THEN '{S.NO_TX_ID}' END"
     )
-    up_key, up_src = J.resolve_key("_i_", spec.upsert_key_fields)
-    del_key, _ = J.resolve_key("_i_", spec.delete_key_fields)
-    is_child = k.isin(S.CHILD_UPSERT, S.CHILD_DELETE)
+    base = base.selectExpr("*", f"{reason} AS reason")
+    up_key, up_src = J.resolve_key_sql("_i_", spec.upsert_key_fields)
+    del_key, _ = J.resolve_key_sql("_i_", spec.delete_key_fields)
+    cid = J.staged_names("_i_", spec.child_id_field)
+    cpk = J.staged_names("_i_", spec.child_parent_field)
+    ctx = J.staged_names("_i_", spec.child_text_field)
+    is_child = f"_kind IN ('{S.CHILD_UPSERT}', '{S.CHILD_DELETE}')"
+    pu, pd, cu = f"_kind = '{S.PARENT_UPSERT}'", f"_kind = '{S.PARENT_DELETE}'", f"_kind = '{S.CHILD_UPSERT}'"
     cols = [
         "topic", "partition", "offset", "timestamp", "tx_id", "op",
-        F.when(reason.isNull() | (reason == S.NO_TX_ID), k).alias("kind"),
-        reason.alias("reason"),
-        F.when(k == S.PARENT_UPSERT, up_key).when(k == S.PARENT_DELETE, del_key).alias("event_key"),
-        F.when(k == S.PARENT_UPSERT, up_src).alias("key_source"),
-        F.when(k == S.PARENT_UPSERT, J.first_text("_i_", spec.first_name_fields)).alias("first_name"),
-        F.when(k == S.PARENT_UPSERT, J.first_text("_i_", spec.last_name_fields)).alias("last_name"),
-        F.when(is_child, J.coerce_lenient(*i(spec.child_id_field))).alias("info_id"),
-        F.when(is_child, J.coerce_key(*i(spec.child_parent_field))).alias("parent_key"),
-        F.when(k == S.CHILD_UPSERT, J.text(i(spec.child_text_field)[0], "null", i(spec.child_text_field)[1])
-               ).alias("info"),
+        f"CASE WHEN reason IS NULL OR reason = '{S.NO_TX_ID}' THEN _kind END AS kind",
+        "reason",
+        f"CASE WHEN {pu} THEN {up_key} WHEN {pd} THEN {del_key} END AS event_key",
+        f"CASE WHEN {pu} THEN {up_src} END AS key_source",
+        f"CASE WHEN {pu} THEN {J.first_text_sql('_i_', spec.first_name_fields)} END AS first_name",
+        f"CASE WHEN {pu} THEN {J.first_text_sql('_i_', spec.last_name_fields)} END AS last_name",
+        f"CASE WHEN {is_child} THEN {J.coerce_lenient_sql(*cid)} END AS info_id",
+        f"CASE WHEN {is_child} THEN {J.coerce_key_sql(*cpk)} END AS parent_key",
+        f"CASE WHEN {cu} THEN {J.text_sql(ctx[0], 'null', ctx[1])} END AS info",
     ]
-    if extra is not None:
-        cols += [c.alias(name) for name, c in extra(F.col("_v"), F.col("_img")).items()]
-    out = base.select(*cols)
+    if extra is None:
+        out = base.selectExpr(*cols)
+    else:
+        out = base.selectExpr(*cols, "_v", "_img")
+        out = out.select("*", *[c.alias(name) for name, c in extra("_v", "_img").items()]).drop("_v", "_img")
     return out.dropDuplicates(RECORD_ID) if dedupe else out
 
 
@@ -192,16 +194,12 @@ def parsed_records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     the classification and the chosen image, for the per-record reports.
     """
     ensure_json_conf(feed)
-    base = spread_records(feed).select(
-        "topic", "partition", "offset", "timestamp", parse_value(F.col("value")).alias("_v"))
+    base = spread_records(feed).selectExpr(
+        "topic", "partition", "offset", "timestamp", f"{parse_value_sql('value')} AS _v")
     base = _classify(base.where(F.col("_v").isNotNull()), spec)
-    return base.select(
+    op, op_k = J.staged_names("_r_", "op")
+    return base.selectExpr(
         "topic", "partition", "offset", "timestamp",
-        F.when(J.staged("_r_", "op")[1] == "string", F.try_variant_get(J.staged("_r_", "op")[0], "$", "string")
-               ).alias("op"),
-        F.col("op").alias("op_text"),
-        "tx_id",
-        F.col("_kind").alias("kind"),
-        F.col("_img").alias("image"),
-        "_v",
+        f"CASE WHEN {op_k} = 'string' THEN try_variant_get({op}, '$', 'string') END AS op",
+        "op AS op_text", "tx_id", "_kind AS kind", "_img AS image", "_v",
     )

@@ -41,12 +41,15 @@ _COUNTS = {
 }
 
 
-def _slot(kind: str, cols: list[str], extra: list[str]) -> Column:
-    fields = [ord_struct().alias("o"), F.col("topic"), F.col("partition"), F.col("offset")]
-    fields += [F.col(c) for c in cols]
+_ORD = "named_struct('ts', timestamp, 'topic', topic, 'partition', partition, 'offset', offset)"
+
+
+def _slot(kind: str, cols: list[str], extra: list[str]) -> str:
+    fields = [f"'o', {_ORD}", "'topic', topic", "'partition', partition", "'offset', offset"]
+    fields += [f"'{c}', {c}" for c in cols]
     if kind == S.PARENT_UPSERT:
-        fields += [F.col(c) for c in extra]
-    return F.max(F.when(F.col("kind") == kind, F.struct(*fields)))
+        fields += [f"'{c}', {c}" for c in extra]
+    return f"max(CASE WHEN kind = '{kind}' THEN named_struct({', '.join(fields)}) END)"
 
 
 def _interval_us(us: Column) -> Column:
@@ -59,19 +62,18 @@ def session_aggregates(parent_extra: list[str] | None = None) -> list[Column]:
     """Aggregates of one session over its events: bounds, counts, the
     greatest arrival order and the four kept slots. All combine partially."""
     extra = list(parent_extra or [])
-    k = F.col("kind")
     aggs = [
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(ord_struct()).alias("last_ord"),
-        F.count(F.when(k.isin(S.TX_END, S.TX_OTHER), 1)).alias("markers"),
+        "min(timestamp) AS session_start",
+        "max(timestamp) AS session_end",
+        "count(1) AS events",
+        f"max({_ORD}) AS last_ord",
+        f"count(CASE WHEN kind IN ('{S.TX_END}', '{S.TX_OTHER}') THEN 1 END) AS markers",
     ]
     for kind, name in _COUNTS.items():
-        aggs.append(F.count(F.when(k == kind, 1)).alias(name))
+        aggs.append(f"count(CASE WHEN kind = '{kind}' THEN 1 END) AS {name}")
     for kind, (slot, cols) in _SLOTS.items():
-        aggs.append(_slot(kind, cols, extra).alias(slot))
-    return aggs
+        aggs.append(f"{_slot(kind, cols, extra)} AS {slot}")
+    return [F.expr(a) for a in aggs]
 
 
 def tx_sessions(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED, parent_extra: list[str] | None = None) -> DataFrame:

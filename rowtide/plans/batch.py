@@ -74,9 +74,8 @@ def capture_scope(spark: SparkSession, tables_dir: str, marker_topic: str = S.LA
         spark.createDataFrame([(marker_topic,)], "topic string")
     ).distinct()
     E.ensure_json_conf(feed)
-    v = E.parse_value(F.col("value"))
-    op = J.field(v, "op")
-    snapshot = F.coalesce((J.kind(op) == "string") & (F.try_variant_get(op, "$", "string") == "r"), F.lit(False))
+    op = J.field_sql(E.parse_value_sql("value"), "op")
+    snapshot = F.expr(f"coalesce({J.kind_sql(op)} = 'string' AND try_variant_get({op}, '$', 'string') = 'r', false)")
     kept = feed.where(F.col("value").isNotNull() & ~snapshot)
     return kept.join(T.small_side(topics), "topic", "left_semi").select(*FD.FEED_COLUMNS)
 
@@ -112,7 +111,7 @@ def _parsed(spark, tables_dir, spec=S.LAB_FEED) -> DataFrame:
 def parse_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed(spark, tables_dir)
     return p.select(
-        "topic", "partition", "offset", "timestamp", "op", J.object_keys(F.col("_v")).alias("field_names")
+        "topic", "partition", "offset", "timestamp", "op", J.object_keys("_v").alias("field_names")
     ).dropDuplicates(FD.RECORD_ID)
 
 
@@ -134,27 +133,27 @@ def _image_fields(spark, tables_dir, fields, spec=S.LAB_FEED) -> DataFrame:
     p = _parsed(spark, tables_dir, spec).where(
         F.col("topic").endswith(spec.parent_suffix) | F.col("topic").endswith(spec.child_suffix)
     )
-    v = F.col("_v")
     cands = []
     for image in ("before", "after"):
-        img = J.field(v, image)
+        img = J.field_sql("_v", image)
         for f in fields:
-            x = J.field(img, f)
-            cands.append(F.struct(
-                F.lit(image).alias("image"), F.lit(f).alias("field"),
-                (J.is_object(img) & x.isNotNull()).alias("ok"), x.alias("x"),
-            ))
-    rows = p.select("topic", "partition", "offset", F.inline(F.filter(F.array(*cands), lambda c: c["ok"])))
+            x = J.field_sql("_v", image, f)
+            cands.append(
+                f"named_struct('image', {J.lit(image)}, 'field', {J.lit(f)}, "
+                f"'ok', {J.is_object_sql(img)} AND {x} IS NOT NULL, 'x', {x})"
+            )
+    arr = f"filter(array({', '.join(cands)}), c -> c.ok)"
+    rows = p.selectExpr("topic", "partition", "offset", f"inline({arr})")
     return rows.dropDuplicates([*FD.RECORD_ID, "image", "field"])
 
 
 def coerce_long(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     """Strict and lenient integer readings of every key field of every image."""
     rows = _image_fields(spark, tables_dir, ("id", "Id", "SampleId"), spec)
-    x = F.col("x")
+    rows = rows.selectExpr("*", f"{J.kind_sql('x')} AS kind")
     return rows.select(
-        "topic", "partition", "offset", "image", "field", J.kind(x).alias("kind"),
-        J.coerce_key(x).alias("key_value"), J.coerce_lenient(x).alias("lenient_value"),
+        "topic", "partition", "offset", "image", "field", "kind",
+        J.coerce_key("x", "kind").alias("key_value"), J.coerce_lenient("x", "kind").alias("lenient_value"),
     )
 
 
@@ -162,10 +161,10 @@ def coerce_text(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_F
     """Text renderings of the name and note fields of every image."""
     fields = (*spec.first_name_fields, *spec.last_name_fields, spec.child_text_field)
     rows = _image_fields(spark, tables_dir, fields, spec)
-    x = F.col("x")
+    rows = rows.selectExpr("*", f"{J.kind_sql('x')} AS _k")
     return rows.select(
         "topic", "partition", "offset", "image", "field",
-        J.text(x, "null").alias("plain"), J.text(x, "").alias("with_default"),
+        J.text("x", "null", "_k").alias("plain"), J.text("x", "", "_k").alias("with_default"),
     )
 
 
@@ -184,9 +183,9 @@ def _classified(spark, tables_dir, suffix_attr, kinds, spec=S.LAB_FEED, with_fie
     projection (which would repeat the whole classification expression).
     """
     p = _parsed(spark, tables_dir, spec).where(F.col("topic").endswith(getattr(spec, suffix_attr)))
-    cols = ["topic", "partition", "offset", "kind", J.is_object(F.col("image")).alias("_obj")]
+    cols = ["topic", "partition", "offset", "kind", J.is_object("image").alias("_obj")]
     if with_fields:
-        cols.append(J.object_keys(F.col("image")).alias("image_fields"))
+        cols.append(J.object_keys("image").alias("image_fields"))
     d = p.select(*cols).dropDuplicates(FD.RECORD_ID)
     return d.where(F.col("kind").isin(*kinds) & F.col("_obj")).drop("_obj")
 

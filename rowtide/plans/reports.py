@@ -204,10 +204,9 @@ def stale_child_moves(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S
     """Note updates that move a note to another sample."""
 
     def extra(v, img):
-        before = J.field(v, "before")
         return {
-            "_before_obj": J.is_object(before),
-            "_old_key": J.coerce_key(J.field(before, spec.child_parent_field)),
+            "_before_obj": J.is_object(J.field_sql(v, "before")),
+            "_old_key": J.coerce_key(J.field_sql(v, "before", spec.child_parent_field)),
         }
 
     ev = B.events_of(spark, tables_dir, spec, extra=extra)
@@ -226,16 +225,16 @@ def tx_completeness(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.L
     feed = T.feed_table(spark, tables_dir)
     p = E.parsed_records(feed, spec)
     ends = p.where(F.col("topic").endswith(spec.marker_suffix) & (F.col("kind") == S.TX_END))
-    cnt = J.field(F.col("_v"), "event_count")
-    ends = ends.select(
-        "tx_id",
-        F.struct("timestamp", "partition", "offset",
-                 F.when(F.schema_of_variant(cnt).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                        F.try_variant_get(cnt, "$", "bigint")).alias("expected")).alias("m"),
+    cnt = J.field_sql("_v", "event_count")
+    expected = (f"CASE WHEN schema_of_variant({cnt}) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
+                f"THEN try_variant_get({cnt}, '$', 'bigint') END")
+    ends = ends.selectExpr(
+        "tx_id", f"named_struct('timestamp', timestamp, 'partition', partition, 'offset', offset, "
+                 f"'expected', {expected}) AS m",
     ).groupBy("tx_id").agg(F.max("m").alias("m"))
     data = p.where(
         F.col("topic").isin(spec.parent_topic, spec.child_topic)
-        & F.col("kind").isin(*S.DATA_KINDS) & J.is_object(F.col("image"))
+        & F.col("kind").isin(*S.DATA_KINDS) & J.is_object("image")
     ).select("topic", "partition", "offset", "tx_id").dropDuplicates(FD.RECORD_ID)
     recv = data.groupBy("tx_id").agg(F.count(F.lit(1)).alias("received"))
     j = ends.join(recv, "tx_id", "left")

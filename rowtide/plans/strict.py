@@ -45,19 +45,25 @@ def _null_l():
 
 def _extra(spec: S.FeedSpec):
     def extra(v, img):
-        before = J.field(v, "before")
-        first = [J.field(img, n) for n in spec.first_name_fields]
-        last = [J.field(img, n) for n in spec.last_name_fields]
+        first = [J.field_sql(img, n) for n in spec.first_name_fields]
+        last = [J.field_sql(img, n) for n in spec.last_name_fields]
+
+        def none_present(fs):
+            return F.expr(" AND ".join(f"NOT {J.present_sql(f)}" for f in fs))
+
+        def any_given(fs):
+            return F.expr(" OR ".join(f"{f} IS NOT NULL" for f in fs))
+
         # A name is written when some spelling is in the image, and cleared
         # when every spelling in the image is JSON null.
         return {
-            "_old_key": J.coerce_key(J.field(before, spec.child_parent_field)),
-            "_first_null": F.coalesce(*[F.when(J.present(f), F.lit(False)) for f in first], F.lit(True)),
-            "_last_null": F.coalesce(*[F.when(J.present(f), F.lit(False)) for f in last], F.lit(True)),
-            "_first_set": F.coalesce(*[F.when(f.isNotNull(), F.lit(True)) for f in first], F.lit(False)),
-            "_last_set": F.coalesce(*[F.when(f.isNotNull(), F.lit(True)) for f in last], F.lit(False)),
-            "_info_null": J.kind(J.field(img, spec.child_text_field)) == "null",
-            "_id_null": F.coalesce(J.kind(J.field(img, spec.child_id_field)) == "null", F.lit(False)),
+            "_old_key": J.coerce_key(J.field_sql(v, "before", spec.child_parent_field)),
+            "_first_null": none_present(first),
+            "_last_null": none_present(last),
+            "_first_set": any_given(first),
+            "_last_set": any_given(last),
+            "_info_null": F.coalesce(J.kind(J.field_sql(img, spec.child_text_field)) == "null", F.lit(False)),
+            "_id_null": F.coalesce(J.kind(J.field_sql(img, spec.child_id_field)) == "null", F.lit(False)),
         }
 
     return extra

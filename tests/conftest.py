@@ -12,8 +12,13 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_TESTS = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, _REPO)
+sys.path.insert(0, _TESTS)
+# Python workers of the executors import the library and test helpers too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_REPO, _TESTS] + ([os.environ["PYTHONPATH"]] if os.environ.get("PYTHONPATH") else []))
 
 CLOCK = "2026-03-09 00:00:00"
 CLOCK_US = 1773014400000000

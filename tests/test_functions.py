@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.functions import json as J
 
@@ -33,7 +32,7 @@ TABLE = [
 @pytest.fixture(scope="module")
 def coerced(spark):
     df = spark.createDataFrame([(i, '{"x":' + t[0] + "}") for i, t in enumerate(TABLE)], "i int, j string")
-    x = J.field(F.parse_json("j"), "x")
+    x = J.field_sql("parse_json(j)", "x")
     out = df.select("i", J.coerce_key(x).alias("k"), J.coerce_lenient(x).alias("l"),
                     J.text(x, "null").alias("p"), J.text(x, "").alias("d")).orderBy("i").collect()
     return [tuple(r)[1:] for r in out]
@@ -46,13 +45,13 @@ def test_coercion(coerced, i):
 
 def test_absent_field(spark):
     df = spark.createDataFrame([('{"y":1}',)], "j string")
-    x = J.field(F.parse_json("j"), "x")
+    x = J.field_sql("parse_json(j)", "x")
     r = df.select(J.coerce_key(x), J.coerce_lenient(x), J.text(x), J.text_or_empty(x)).first()
     assert tuple(r) == (None, None, None, "")
 
 
 def test_field_names_are_case_sensitive(spark):
     df = spark.createDataFrame([('{"id":1,"Id":2}',)], "j string")
-    v = F.parse_json("j")
-    r = df.select(J.coerce_key(J.field(v, "id")), J.coerce_key(J.field(v, "Id")), J.object_keys(v)).first()
+    v = "parse_json(j)"
+    r = df.select(J.coerce_key(J.field_sql(v, "id")), J.coerce_key(J.field_sql(v, "Id")), J.object_keys(v)).first()
     assert tuple(r) == (1, 2, ["Id", "id"])
