@@ -187,19 +187,31 @@ def accepted_events(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None,
     return accepted(records(feed, spec, topics, extra))
 
 
-def parsed_records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
+def parsed_records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, classify: bool = True) -> DataFrame:
     """Every record (all topics, repeats kept) whose value is one JSON object.
 
-    Carries ``op`` (NULL unless a JSON string), the op text, the transaction id,
-    the classification and the chosen image, for the per-record reports.
+    Carries ``op`` (NULL unless a JSON string), the op text and the
+    transaction id; with ``classify`` also the kind and the chosen image.
     """
     ensure_json_conf(feed)
     base = spread_records(feed).selectExpr(
         "topic", "partition", "offset", "timestamp", f"{parse_value_sql('value')} AS _v")
-    base = _classify(base.where(F.col("_v").isNotNull()), spec)
-    op, op_k = J.staged_names("_r_", "op")
+    base = base.where(F.col("_v").isNotNull())
+    if classify:
+        base = _classify(base, spec)
+        op, op_k = J.staged_names("_r_", "op")
+        extra = ["_kind AS kind", "_img AS image"]
+    else:
+        base = base.selectExpr("*", f"{J.field_sql('_v', 'op')} AS _op")
+        base = base.selectExpr("*", f"{J.kind_sql('_op')} AS _op__k")
+        op, op_k = "_op", "_op__k"
+        is_marker = f"endswith(topic, {J.lit(spec.marker_suffix)})"
+        tx = (f"CASE WHEN {is_marker} THEN {J.text_or_empty_sql(J.field_sql('_v', 'id'))} "
+              f"ELSE {J.text_or_empty_sql(J.field_sql('_v', 'transaction', 'id'))} END")
+        base = base.selectExpr("*", f"{J.text_or_empty_sql(op, op_k)} AS op", f"{tx} AS tx_id")
+        extra = []
     return base.selectExpr(
         "topic", "partition", "offset", "timestamp",
         f"CASE WHEN {op_k} = 'string' THEN try_variant_get({op}, '$', 'string') END AS op",
-        "op AS op_text", "tx_id", "_kind AS kind", "_img AS image", "_v",
+        "op AS op_text", "tx_id", *extra, "_v",
     )

@@ -104,26 +104,26 @@ def archive_raw_feed(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 # ---------------------------------------------------------------- parsing and classification
 
-def _parsed(spark, tables_dir, spec=S.LAB_FEED) -> DataFrame:
-    return E.parsed_records(T.feed_table(spark, tables_dir), spec)
+def _parsed(spark, tables_dir, spec=S.LAB_FEED, classify=True) -> DataFrame:
+    return E.parsed_records(T.feed_table(spark, tables_dir), spec, classify)
 
 
 def parse_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _parsed(spark, tables_dir)
+    p = _parsed(spark, tables_dir, classify=False)
     return p.select(
         "topic", "partition", "offset", "timestamp", "op", J.object_keys("_v").alias("field_names")
     ).dropDuplicates(FD.RECORD_ID)
 
 
 def tag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _parsed(spark, tables_dir)
+    p = _parsed(spark, tables_dir, classify=False)
     return p.select("topic", "partition", "offset", E.table_name(F.col("topic")).alias("table_name")).dropDuplicates(
         FD.RECORD_ID
     )
 
 
 def extract_tx_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _parsed(spark, tables_dir)
+    p = _parsed(spark, tables_dir, classify=False)
     return p.select("topic", "partition", "offset", F.col("op_text").alias("op"), "tx_id").dropDuplicates(FD.RECORD_ID)
 
 
@@ -287,6 +287,16 @@ def apply_ordered(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame
     return applied_of(spark, tables_dir, clock=clock)
 
 
+def net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one net change per key that the whole feed amounts to: whether the
+    stored row is deleted first, and which values the surviving upserts
+    write. This is what a set-based sink stages instead of one statement per
+    change, and applying it to the stored table gives the ordered result."""
+    from rowtide.sinks.jdbc import net_changes as net
+
+    return net(changes_of(spark, tables_dir))
+
+
 def key_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = T.materialize(changes_of(spark, tables_dir))
     return A.key_versions(T.target_table(spark, tables_dir), changes)

@@ -101,7 +101,7 @@ def rejected_records(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.
 
 def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received traffic by topic, table name and op text (repeats once)."""
-    p = E.parsed_records(T.feed_table(spark, tables_dir)).select(
+    p = E.parsed_records(T.feed_table(spark, tables_dir), classify=False).select(
         "topic", "partition", "offset", E.table_name(F.col("topic")).alias("table_name"),
         F.col("op_text").alias("op"),
     ).dropDuplicates(FD.RECORD_ID)

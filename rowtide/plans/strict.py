@@ -134,6 +134,12 @@ def strict_rejected(events: DataFrame) -> DataFrame:
     )
 
 
+def strict_rejected_keys(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
+    """Accepted change events that strict mode refuses for lacking a usable
+    key, which the compatible mode would write under key 0 or drop silently."""
+    return strict_rejected(E.accepted_events(T.feed_table(spark, tables_dir), spec))
+
+
 def sync_strict(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED, clock=None) -> DataFrame:
     """The target table after the feed, in strict mode."""
     events = T.materialize(E.accepted_events(T.feed_table(spark, tables_dir), spec, extra=_extra(spec)))
