@@ -132,6 +132,44 @@ def apply_changes(target: DataFrame, changes: DataFrame, clock=None) -> DataFram
     return agg.where(alive).select(*_final_columns(clk))
 
 
+def per_key_changes(changes: DataFrame) -> DataFrame:
+    """The per-key aggregates of a batch of changes (one row per key)."""
+    co = F.col("change_ord")
+    return with_set_flags(changes).groupBy("sample_id").agg(
+        *_agg_columns(F.col("action") == UPSERT, F.col("action") == DELETE, co))
+
+
+def apply_small_batch(target: DataFrame, changes: DataFrame, clock=None,
+                      max_broadcast_keys: int = 1_000_000, checkpoint: bool = True) -> DataFrame:
+    """:func:`apply_changes` for a batch that touches few keys.
+
+    The per-key aggregates of the batch are counted; with ``checkpoint``
+    they are first written to the shared folder, so an expensive lineage is
+    computed once (callers whose changes are cheap to read again pass
+    False). When there are at most ``max_broadcast_keys`` keys they are
+    broadcast: the stored table streams past them without a shuffle, and
+    keys it does not hold are added from the small side. Beyond the bound
+    the batch is applied by the shuffling union of :func:`apply_changes`.
+    """
+    from rowtide.sources.tables import materialize
+
+    net = per_key_changes(changes)
+    if checkpoint:
+        net = materialize(net)
+    if net.count() > max_broadcast_keys:
+        return apply_changes(target, changes, clock)
+    clk = clock_column(clock)
+    base = target.select("sample_id", F.struct(*[F.col(c) for c in (*VALUE_COLUMNS, "updated_at")]).alias("_B"))
+    stored = base.join(F.broadcast(net.withColumn("_hit", F.lit(True))), "sample_id", "left")
+    matched = stored.where(F.col("_hit")).select("sample_id")
+    new = net.join(F.broadcast(matched), "sample_id", "left_anti").withColumn(
+        "_B", F.lit(None).cast(base.schema["_B"].dataType))
+    both = stored.drop("_hit").unionByName(new)
+    D, U, B = F.col("_D"), F.col("_U"), F.col("_B")
+    alive = F.when(D.isNull(), B.isNotNull() | U.isNotNull()).otherwise(U.isNotNull() & (U > D))
+    return both.where(alive).select(*_final_columns(clk))
+
+
 def upsert_keep_existing(target: DataFrame, changes: DataFrame, clock=None) -> DataFrame:
     """Apply only the upserts: insert new keys, overwrite non-NULL columns."""
     return apply_changes(target, changes.where(F.col("action") == UPSERT), clock)
