@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from rowtide import spec as S
 from rowtide.functions import json as J
@@ -98,7 +99,8 @@ def archive_raw_feed(spark: SparkSession, tables_dir: str, out_dir: str | None =
         landed = spark.read.parquet(out).select(*FD.RECORD_ID)
         feed = feed.join(landed, FD.RECORD_ID, "left_anti")
     feed.write.mode("append").partitionBy("topic", "arrival_date").parquet(out)
-    got = spark.read.parquet(out)
+    landed_schema = StructType([*FD.FEED_SCHEMA.fields, StructField("arrival_date", DateType())])
+    got = spark.read.schema(landed_schema).parquet(out)
     return got.select(*FD.FEED_COLUMNS, "arrival_date")
 
 
