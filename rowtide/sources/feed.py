@@ -59,6 +59,27 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics, start
     return reader.load().select(*FEED_COLUMNS)
 
 
+def kafka_starting_offsets(resume: DataFrame) -> str:
+    """The ``startingOffsets`` option of the Kafka source for a restart.
+
+    ``resume`` has ``topic, partition, start_offset, status`` (one row per
+    partition, as computed from committed offsets). The rows are few (one per
+    partition) and are collected. A partition without a usable commit is an
+    error: starting anywhere else would skip or repeat records silently.
+    """
+    import json
+
+    rows = resume.select("topic", "partition", "start_offset", "status").collect()
+    bad = [r for r in rows if r.status != "ok"]
+    if bad:
+        where = ", ".join(f"{r.topic}[{r.partition}] ({r.status})" for r in bad[:20])
+        raise RuntimeError(f"no usable committed offset for: {where}")
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r.topic, {})[str(r.partition)] = int(r.start_offset)
+    return json.dumps(out, sort_keys=True)
+
+
 def scan_topics(feed: DataFrame, topics) -> DataFrame:
     """Rows of the listed topics (exact, case-sensitive), repeats kept.
 
