@@ -21,7 +21,8 @@ from rowtide.sources import feed as FD
 from rowtide.sources import tables as T
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL (DuckDB dialect, tables registered as views under
+# their names); the tests compare the queries with them.
 SCAN_TOPICS_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
 FROM change_feed

@@ -21,7 +21,8 @@ from rowtide.sources import tables as T
 
 _MS = 1000
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL (DuckDB dialect, tables registered as views under
+# their names); the tests compare the queries with them.
 OFFSET_RANGES_SQL = """
 SELECT topic, "partition",
        min("offset") AS min_offset, max("offset") AS max_offset,

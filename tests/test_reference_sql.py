@@ -1,4 +1,4 @@
-"""Queries whose result plain SQL can state, against that SQL in DuckDB."""
+"""Queries whose result plain SQL can state, compared with that SQL run in DuckDB."""
 
 from __future__ import annotations
 
