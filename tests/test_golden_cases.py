@@ -187,3 +187,54 @@ def test_duplicate_fields_keep_the_last(spark):
     dup = '{"op":"c","after":{"id":4,"id":5,"PatientFirstName":"A","PatientLastName":"B"},"transaction":{"id":"t"}}'
     ch, _, _ = run(spark, [(P_TOPIC, dup + " trailing text")])
     assert ch == [(U, 5, "A", "B", None, None)]
+
+
+def run_strict(spark, events, gaps=None):
+    """Apply ``events`` to the stored row in strict mode."""
+    from rowtide.plans import strict as ST
+
+    rows = []
+    t = BASE_TS
+    for i, (topic, value) in enumerate(events):
+        t += (gaps[i] if gaps else 1) if i else 0
+        raw = value.encode() if isinstance(value, str) else value
+        rows.append((None, raw, topic, 0, i, dt.datetime.fromtimestamp(t, dt.timezone.utc), 0))
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    target = spark.createDataFrame([(*STORED, None)], A.TARGET_SCHEMA).withColumn(
+        "updated_at", F.lit(OLD).cast("timestamp"))
+    ev = E.accepted_events(feed, SPEC, extra=ST._extra(SPEC))
+    table = A.apply_changes(target, ST.strict_changes(ev, SPEC), CLOCK)
+    return sorted(tuple(r) for r in table.select(
+        "sample_id", "first_name", "last_name", "info_id", "info",
+        (F.col("updated_at") == F.lit(CLOCK).cast("timestamp")).alias("touched")).collect())
+
+
+STRICT_CASES = {
+    # Both parents of one transaction are written.
+    "two_parents": ([P("c", {"id": 2, "PatientFirstName": "Bo", "PatientLastName": "Ng"}),
+                     P("c", {"id": 3, "PatientFirstName": "Cy", "PatientLastName": "Oz"})],
+                    [ANN, (2, "Bo", "Ng", None, None, True), (3, "Cy", "Oz", None, None, True)]),
+    # A note is paired with its own sample, not with the other parent.
+    "pair_by_key": ([P("c", {"id": 2, "PatientFirstName": "Bo", "PatientLastName": "Ng"}),
+                     Ch("u", {"Id": 11, "SampleId": 1, "AdditionalInformation": "z"})],
+                    [(1, "Ann", "Lee", 11, "z", True), (2, "Bo", "Ng", None, None, True)]),
+    # A note delete clears the note columns.
+    "note_delete_clears": ([Ch("d", {"Id": 10, "SampleId": 1})], [(1, "Ann", "Lee", None, None, True)]),
+    # An unusable key is rejected instead of written under key 0.
+    "unusable_key": ([P("c", {"id": "abc", "Id": 5, "PatientFirstName": "Bo", "PatientLastName": "Ng"})], [ANN]),
+    # A JSON null name clears the name; an absent name keeps it.
+    "null_name_clears": ([P("u", {"id": 1, "PatientFirstName": None})], [(1, None, "Lee", 10, "x", True)]),
+    # A note moved to another sample leaves the old sample without it.
+    "move_clears_old": ([Ch("u", {"Id": 10, "SampleId": 2, "AdditionalInformation": "x"},
+                            before={"Id": 10, "SampleId": 1, "AdditionalInformation": "x"})],
+                        [(1, "Ann", "Lee", None, None, True), (2, None, None, 10, "x", True)]),
+    # Event order within a transaction: delete, then re-insert, survives.
+    "delete_then_insert": ([P("d", {"id": 1}), P("c", {"id": 1, "PatientFirstName": "Bo", "PatientLastName": "Ng"})],
+                           [(1, "Bo", "Ng", None, None, True)]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STRICT_CASES))
+def test_strict_case(spark, name):
+    events, want = STRICT_CASES[name]
+    assert run_strict(spark, events) == sorted(want)
