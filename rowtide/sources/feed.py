@@ -94,17 +94,17 @@ def spread_records(feed: DataFrame) -> DataFrame:
     A large feed already has far more file splits than cores and is left
     alone. A feed with fewer splits than the default parallelism (a few
     large Parquet row groups, say) is hash-partitioned by record id into
-    the shuffle partitions; the later de-duplication on the record id then
-    reuses that partitioning instead of shuffling again. Streams are left as
-    they arrive.
+    twice as many partitions as there are cores; the later de-duplication
+    on the record id then reuses that partitioning instead of shuffling
+    again. Streams are left as they arrive.
     """
     if feed.isStreaming:
         return feed
     spark = feed.sparkSession
-    if feed.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+    cores = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= cores:
         return feed
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return feed.repartition(n, *RECORD_ID)
+    return feed.repartition(2 * cores, *RECORD_ID)
 
 
 def dedupe_feed(feed: DataFrame) -> DataFrame:
