@@ -6,11 +6,13 @@ later job needs: ids, counts, scores, and digests in place of long texts.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import (
-    decontamination, language_id, mixing, quality, secret_scan, simhash, substring_dedup, toxicity, url_filter,
+    decontamination, language_id, lm_scoring, mixing, quality, secret_scan, simhash, substring_dedup, toxicity, url_filter,
 )
 from rowtide.sources.tables import table_path
 
@@ -102,3 +104,13 @@ HOST_RULES = [
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to keep each page by its URL, and the host rule that decided."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), HOST_RULES)
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is, learned from nine of ten folds."""
+    docs = _table(spark, tables_dir, "documents")
+    ranks = lm_scoring.read_ranks(lm_scoring.tokenizer_file())
+    model = lm_scoring.fit_model(docs.where(_remainder(10) != 0), ranks)
+    learns = lambda doc_id: doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 != 0
+    scored = lm_scoring.score_texts(docs, learns, ranks, model)
+    return scored.withColumn("held_out", _remainder(10) == 0)
