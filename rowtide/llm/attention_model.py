@@ -18,8 +18,9 @@ START, OTHER = 0, 1  # ids of the window before a text and of all rare subwords
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
+    """Of moderate values, so no row's greatest is taken off; a product with ones sums short rows fastest."""
+    x = np.exp(np.clip(x, -60, 60))
+    x /= x @ np.ones((x.shape[-1], 1), x.dtype)
     return x
 
 
