@@ -19,7 +19,7 @@ START, OTHER = 0, 1  # ids of the window before a text and of all rare subwords
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     """Of moderate values, so no row's greatest is taken off; a product with ones sums short rows fastest."""
-    x = np.exp(np.clip(x, -60, 60))
+    x = np.exp(x)
     x /= x @ np.ones((x.shape[-1], 1), x.dtype)
     return x
 
@@ -33,7 +33,7 @@ class AttentionModel:
     names: np.ndarray
     rare: np.ndarray
     window: int = 32
-    overlap: int = 8
+    overlap: int = 4
 
     @classmethod
     def new(cls, counts: np.ndarray, width: int = 16, hidden: int = 32, seed: int = 1) -> AttentionModel:
@@ -57,7 +57,7 @@ class AttentionModel:
         e = w["ids"][x] + w["places"]
         q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
         s = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(e.shape[-1]))
-        s += np.triu(np.full(s.shape[1:], -1e9, np.float32), 1)  # no id sees later ones
+        s += np.triu(np.full(s.shape[1:], -60, np.float32), 1)  # no id sees later ones
         a = _softmax(s)
         av = a @ v
         h = e + av @ w["mix"]
@@ -124,26 +124,26 @@ class AttentionModel:
                 pace = rate * min(1, step / 50, 2 * (1.02 - step / steps))
                 self.weights[k] -= np.float32(pace) * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-8)
 
-    def log_probabilities(self, texts: list[np.ndarray], batch: int = 1024) -> np.ndarray:
+    def log_probabilities(self, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:
         """Natural log-probability of each text, given as subword ids.
 
         Windows overlap, so that ids have others before them to go by; each id
         is scored in one window only.
         """
-        stride, total = self.window - self.overlap, np.zeros(len(texts))
-        spans = [(i, s) for i, t in enumerate(texts) for s in range(0, len(t), stride)]
-        run = [np.concatenate([[START], self.names[t], np.full(self.window, START)]) for t in texts]
-        place = np.arange(self.window)
-        for at in range(0, len(spans), batch):
-            some = spans[at:at + batch]
-            begin = np.array([max(0, s - self.overlap) for _, s in some])
-            rows = np.stack([run[i][b:b + self.window + 1] if b + self.window < len(run[i]) else
-                             np.pad(run[i][b:], (0, b + self.window + 1 - len(run[i]))) for (i, _), b in zip(some, begin)])
-            text, first = np.array([i for i, _ in some]), np.array([s for _, s in some])
-            last = np.minimum(first + stride, [len(texts[i]) for i in text])
-            target = begin[:, None] + place  # the text position that each place predicts
-            scored = (target >= first[:, None]) & (target < last[:, None])
-            out, _ = self._read(rows[:, :-1])
-            logs, _ = self._output(out[scored], rows[:, 1:][scored])
-            total += np.bincount(np.repeat(text, scored.sum(axis=1)), logs, len(texts))
-        return total + [self.rare[t].sum() for t in texts]
+        stride, place = self.window - self.overlap, np.arange(self.window + 1)
+        size = np.array([len(t) for t in texts], np.int64)
+        run = np.concatenate([x for t in texts for x in ([START], self.names[t])] + [np.full(self.window, START)])
+        offset, windows = np.cumsum(size + 1) - size - 1, -(-size // stride)
+        text = np.repeat(np.arange(len(texts)), windows)
+        first = (np.arange(len(text)) - (np.cumsum(windows) - windows)[text]) * stride
+        total = np.array([self.rare[t].sum() for t in texts])
+        for at in range(0, len(text), batch):
+            i, f = text[at:at + batch], first[at:at + batch, None]
+            begin = np.maximum(f - self.overlap, 0)
+            ids = run[offset[i][:, None] + begin + place]  # may run on into the next text, which nothing scored sees
+            target = begin + place[:-1]  # the text position that each place predicts
+            scored = (target >= f) & (target < np.minimum(f + stride, size[i][:, None]))
+            out, _ = self._read(ids[:, :-1])
+            logs, _ = self._output(out[scored], ids[:, 1:][scored])
+            total += np.bincount(np.repeat(i, scored.sum(axis=1)), logs, len(texts))
+        return total
