@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 # A plain signed integer: optional sign, then ASCII digits only.
 _INT_RE = r"^[+-]?[0-9]+\z"
 # A plain decimal, optionally with an exponent.
+_NO_FRACTION = r"\.0(?=E|\z)"
 _DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _WS_EDGES = r"^\s+|\s+$"
 _IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -71,7 +72,10 @@ def text_sql(x: str, null_text: str | None = "null", k: str | None = None) -> st
     k = k or f"({kind_sql(x)})"
     return (
         f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {k} = 'null' THEN {lit(null_text)} "
-        f"WHEN {k} IN ('object', 'array') THEN '' ELSE try_variant_get({x}, '$', 'string') END"
+        f"WHEN {k} IN ('object', 'array') THEN '' "
+        # A double is written with a fraction even where it has none.
+        f"WHEN {k} = 'number' THEN regexp_replace(try_variant_get({x}, '$', 'string'), {lit(_NO_FRACTION)}, '') "
+        f"ELSE try_variant_get({x}, '$', 'string') END"
     )
 
 
@@ -91,9 +95,14 @@ def coerce_key_sql(x: str, k: str | None = None) -> str:
 def coerce_lenient_sql(x: str, k: str | None = None) -> str:
     k = k or f"({kind_sql(x)})"
     s = f"regexp_replace(try_variant_get({x}, '$', 'string'), {lit(_WS_EDGES)}, '')"
+    # Exact beyond the precision of a double: the digits before the point, or a decimal for exponents.
+    truncated = (
+        f"CASE WHEN {s} RLIKE '[eE]' THEN try_cast(try_cast({s} AS DECIMAL(38, 18)) AS BIGINT) "
+        f"ELSE try_cast(concat(regexp_extract({s}, '^[+-]?', 0), '0', regexp_extract({s}, '^[+-]?([0-9]*)', 1)) AS BIGINT) END"
+    )
     as_text = (
         f"CASE WHEN {s} RLIKE {lit(_INT_RE)} THEN try_cast({s} AS BIGINT) "
-        f"WHEN {s} RLIKE {lit(_DEC_RE)} THEN try_cast(try_cast({s} AS DOUBLE) AS BIGINT) ELSE CAST(0 AS BIGINT) END"
+        f"WHEN {s} RLIKE {lit(_DEC_RE)} THEN {truncated} ELSE CAST(0 AS BIGINT) END"
     )
     return (
         f"CASE WHEN {x} IS NULL THEN CAST(NULL AS BIGINT) "

@@ -78,7 +78,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder of ``job`` under the shared folder, stable for the same inputs,
     so that a rerun finds what an earlier run wrote."""
-    tag = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
+    full = [i if "://" in i else os.path.abspath(i) for i in inputs]
+    tag = hashlib.sha1("\x00".join(full).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "rowtide", job, tag)
 
 
@@ -99,6 +100,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of each file of a table, so that a later
+    run can tell whether the table is still the same."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+
+
 def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it is small.
 

@@ -102,8 +102,8 @@ def _num_text(x):
         return str(x)
     s = str(x)
     if "E" in s or "e" in s:
-        return repr(float(x))
-    return s
+        s = repr(float(x))
+    return s.removesuffix(".0")
 
 
 def text(x, null_text="null"):
@@ -152,10 +152,7 @@ def coerce_lenient(x):
         if _INT.fullmatch(t):
             return _in_range(int(t))
         if _DEC.fullmatch(t):
-            f = float(t)
-            if f != f or f in (float("inf"), float("-inf")):
-                return None
-            return _in_range(int(f))
+            return _in_range(int(Decimal(t)))
         return 0
     return 0
 

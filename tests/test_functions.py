@@ -26,6 +26,12 @@ TABLE = [
     ('"99999999999999999999"', None, None, "99999999999999999999", "99999999999999999999"),
     ('"12\\n"', None, 12, "12\n", "12\n"),
     ('""', None, 0, "", ""),
+    ('"9223372036854775808.5"', None, None, "9223372036854775808.5", "9223372036854775808.5"),
+    ('"9007199254740993.7"', None, 9007199254740993, "9007199254740993.7", "9007199254740993.7"),
+    ('"-.5"', None, 0, "-.5", "-.5"),
+    ('"1.5e3"', None, 1500, "1.5e3", "1.5e3"),
+    ("1.0", 1, 1, "1", "1"),
+    ("1e3", 1000, 1000, "1000", "1000"),
 ]
 
 

@@ -3,6 +3,7 @@ many files so that it runs in many micro-batches."""
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import time
@@ -55,6 +56,25 @@ def test_stream_equals_batch(spark, split_feed, scratch_dir):
     assert rows(quarantine) == rows(R.rejected_records(spark, folder))
 
 
+def test_stream_continues_over_a_growing_feed(spark, split_feed, scratch_dir):
+    """The second part of the feed begins inside a transaction."""
+    folder, _ = split_feed
+    target = _tables(folder)[1]
+    feed, out = os.path.join(scratch_dir, "growing"), os.path.join(scratch_dir, "stream_c")
+    os.makedirs(feed)
+    t = pq.read_table(_tables(folder)[0]).sort_by("timestamp")
+    ids = [json.loads(v).get("transaction") if v and v[:1] == b"{" and v[-1:] == b"}" and b'"transaction":{' in v else None
+           for v in t.column("value").to_pylist()[:400]]
+    ids = [i and i.get("id") for i in ids]
+    cut = next(i for i in range(200, 400) if ids[i] and ids[i] == ids[i - 1])
+    pq.write_table(t.slice(0, cut), os.path.join(feed, "part-0.parquet"))
+    first = ST.run_sync_stream(spark, feed, target, out, close_at_end=False)
+    pq.write_table(t.slice(cut), os.path.join(feed, "part-1.parquet"))
+    second = ST.run_sync_stream(spark, feed, target, out)
+    assert first["dropped_by_watermark"] == second["dropped_by_watermark"] == 0
+    assert rows(ST.current_table(spark, ST.StreamRun(spark, out), None)) == rows(B.apply_ordered(spark, folder))
+
+
 def test_stream_resumes_and_ignores_replays(spark, split_feed, scratch_dir):
     folder, feed = split_feed
     target = _tables(folder)[1]
