@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.text import document_key, lower_ascii, split_words, windows
 
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII without digits and lower-case letters.
+NOT_WORD = "".join(c for c in map(chr, range(128)) if not (c.isdigit() or c.islower()))
 BROADCAST_BYTES = 64 << 20
 
 

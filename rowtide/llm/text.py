@@ -18,15 +18,15 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, UPPER, UPPER.lower()))
 
 
-def split_words(text: Column, between: str = r"[\x20\x09-\x0D]+") -> Column:
-    """The runs of characters outside the class ``between``; none for null.
+def split_words(text: Column, between: str = SPACES) -> Column:
+    """The runs of characters that are not in ``between``; none for null.
 
-    A separator at either end leaves an empty string there, which is cut off.
+    Separators at the ends are trimmed first, as a split would leave an empty
+    string there.
     """
-    parts = F.split(F.coalesce(text, F.lit("")), between)
-    first = F.when(F.get(parts, F.lit(0)) == "", 2).otherwise(1)
-    last = F.when(F.element_at(parts, -1) == "", 1).otherwise(0)
-    return F.slice(parts, first, F.greatest(F.size(parts) - last - first + 1, F.lit(0)))
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(between))
+    separator = "[" + "".join(f"\\x{ord(c):02X}" for c in between) + "]+"
+    return F.when(inner != "", F.split(inner, separator)).otherwise(F.array().cast("array<string>"))
 
 
 def windows(words: Column, length: int, make) -> Column:
