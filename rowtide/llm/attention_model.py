@@ -124,7 +124,7 @@ class AttentionModel:
                 pace = rate * min(1, step / 50, 2 * (1.02 - step / steps))
                 self.weights[k] -= np.float32(pace) * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-8)
 
-    def log_probabilities(self, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:
+    def log_probabilities(self, texts: list[np.ndarray], batch: int = 256) -> np.ndarray:
         """Natural log-probability of each text, given as subword ids.
 
         Windows overlap, so that ids have others before them to go by; each id
