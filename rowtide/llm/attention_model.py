@@ -17,11 +17,14 @@ IDS = GROUP * GROUP
 START, OTHER = 0, 1  # ids of the window before a text and of all rare subwords
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Of moderate values, so no row's greatest is taken off; a product with ones sums short rows fastest."""
-    x = np.exp(x)
-    x /= x @ np.ones((x.shape[-1], 1), x.dtype)
-    return x
+def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turns ``x`` into its exponentials and gives the sum of each row as well.
+
+    Values are moderate, so no row's greatest is taken off; a product with
+    ones sums short rows fastest.
+    """
+    np.exp(x, out=x)
+    return x, x @ np.ones((x.shape[-1], 1), x.dtype)
 
 
 @dataclass
@@ -54,42 +57,58 @@ class AttentionModel:
     def _read(self, x: np.ndarray):
         """Hidden states of windows of ids, with what the gradient needs."""
         w = self.weights
-        e = w["ids"][x] + w["places"]
+        e = w["ids"].take(x, axis=0)
+        e += w["places"]
         q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
-        s = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(e.shape[-1]))
+        s = (q / np.float32(np.sqrt(e.shape[-1]))) @ k.transpose(0, 2, 1)
         s += np.triu(np.full(s.shape[1:], -60, np.float32), 1)  # no id sees later ones
-        a = _softmax(s)
+        a, total = _exp(s)
+        a /= total
         av = a @ v
-        h = e + av @ w["mix"]
-        r = np.maximum(h @ w["up"] + w["up_bias"], 0)
-        return h + r @ w["down"], (e, q, k, v, a, av, h, r)
+        h = av @ w["mix"]
+        h += e
+        r = h @ w["up"]
+        r += w["up_bias"]
+        np.maximum(r, 0, out=r)
+        out = r @ w["down"]
+        out += h
+        return out, (e, q, k, v, a, av, h, r)
 
     def _output(self, h: np.ndarray, y: np.ndarray, learn: bool = False):
         """Log-probabilities of the ids ``y`` after the states ``h``, and gradients of their mean loss."""
-        w, n, group, member = self.weights, np.arange(len(y)), y // GROUP, y % GROUP
-        p = _softmax(h @ w["groups"] + w["group_bias"])
-        logs = np.log(p[n, group] + 1e-30)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(GROUP + 1))
+        w = self.weights
+        order = np.argsort((y // GROUP).astype(np.uint8), kind="stable")
+        h, y = h.take(order, axis=0), y[order]
+        group, member = y // GROUP, y % GROUP
+        cuts = np.searchsorted(group, np.arange(GROUP + 1))
         grads = {k: np.zeros_like(w[k]) for k in ("members", "member_bias")} if learn else {}
+
+        def choose(h: np.ndarray, weight: np.ndarray, bias: np.ndarray, chosen: np.ndarray):
+            """Log-probabilities of the chosen outputs and, to learn, the loss by output."""
+            x, at = h @ weight, (np.arange(len(h)), chosen)
+            x += bias
+            own = x[at]
+            x, total = _exp(x)
+            if learn:
+                x /= total
+                x[at] -= 1
+                x /= len(y)
+            return own - np.log(total[:, 0]), x
+
+        logs, p = choose(h, w["groups"], w["group_bias"], group)
         if learn:
-            p[n, group] -= 1
-            p /= len(y)
             grads |= {"groups": h.T @ p, "group_bias": p.sum(axis=0)}
             back = p @ w["groups"].T
-        for g in range(GROUP):
-            rows = order[cuts[g]:cuts[g + 1]]
-            if len(rows):
-                own = h[rows]
-                p = _softmax(own @ w["members"][g] + w["member_bias"][g])
-                at = np.arange(len(rows)), member[rows]
-                logs[rows] += np.log(p[at] + 1e-30)
-                if learn:
-                    p[at] -= 1
-                    p /= len(y)
-                    grads["members"][g], grads["member_bias"][g] = own.T @ p, p.sum(axis=0)
-                    back[rows] += p @ w["members"][g].T
-        return logs, (grads, back) if learn else None
+        for g in np.flatnonzero(np.diff(cuts)).tolist():
+            rows = slice(cuts[g], cuts[g + 1])
+            more, p = choose(h[rows], w["members"][g], w["member_bias"][g], member[rows])
+            logs[rows] += more
+            if learn:
+                grads["members"][g], grads["member_bias"][g] = h[rows].T @ p, p.sum(axis=0)
+                back[rows] += p @ w["members"][g].T
+        before = np.empty_like(order)
+        before[order] = np.arange(len(order))
+        return logs[before], (grads, back[before]) if learn else None
 
     def _gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         w, flat = self.weights, lambda t: t.reshape(-1, t.shape[-1])
