@@ -105,9 +105,18 @@ def stage_rows(rows: Iterable[tuple], target: JdbcTarget) -> int:
             chunk = batch
 
             def send():
-                cur = conn.cursor()
-                cur.executemany(sql, chunk)
-                conn.commit()
+                nonlocal conn
+                try:
+                    cur = conn.cursor()
+                    cur.executemany(sql, chunk)
+                    conn.commit()
+                except Exception:
+                    # After an error a connection takes no statement until it is rolled back.
+                    try:
+                        conn.rollback()
+                    except Exception:
+                        conn = target.connect()
+                    raise
 
             _with_retries(send, target.retries)
             written += len(chunk)

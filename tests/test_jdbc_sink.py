@@ -35,6 +35,7 @@ class _Conn:
     def __init__(self, rec):
         self.rec = rec
         self.last = None
+        self.broken = False
 
     def cursor(self):
         return self
@@ -45,11 +46,14 @@ class _Conn:
             f.write(json.dumps({"kind": kind, "sql": sql, "params": params}, default=str) + "\n")
 
     def executemany(self, sql, seq):
+        if self.broken:
+            raise RuntimeError("the transaction is aborted until a rollback")
         flag = os.path.join(self.rec.log_dir, "failures")
         n = int(open(flag).read()) if os.path.exists(flag) else 0
         if n < self.rec.fail_first:
             with open(flag, "w") as f:
                 f.write(str(n + 1))
+            self.broken = True
             raise OSError("transient failure")
         self._log("many", sql, [list(r) for r in seq])
 
@@ -64,6 +68,7 @@ class _Conn:
         self._log("commit", "", [])
 
     def rollback(self):
+        self.broken = False
         self._log("rollback", "", [])
 
     def close(self):
