@@ -145,19 +145,12 @@ def session_counts(sessions: DataFrame) -> DataFrame:
 
 def last_event_per_kind(sessions: DataFrame) -> DataFrame:
     """One row per (session, data kind) that occurs, with the kept event."""
-    parts = []
-    for kind, (slot, _) in _SLOTS.items():
-        s = F.col(slot)
-        parts.append(
-            sessions.where(s.isNotNull()).select(
-                "tx_id", "session_start", F.lit(kind).alias("kind"),
-                s["topic"].alias("topic"), s["partition"].alias("partition"), s["offset"].alias("offset"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    kept = F.array(*[
+        F.when(F.col(slot).isNotNull(), F.struct(
+            F.lit(kind).alias("kind"), F.col(slot)["topic"].alias("topic"),
+            F.col(slot)["partition"].alias("partition"), F.col(slot)["offset"].alias("offset")))
+        for kind, (slot, _) in _SLOTS.items()])
+    return sessions.select("tx_id", "session_start", F.inline(F.filter(kept, lambda e: e.isNotNull())))
 
 
 def upsert_key(sessions: DataFrame) -> tuple[Column, Column]:
