@@ -47,3 +47,8 @@ def test_apply_combines_the_hot_key_before_the_shuffle(spark, folder):
 def test_late_records_window_is_chunked(spark, folder):
     p = plan(R.late_records(spark, folder))
     assert "_chunk" in p
+
+
+def test_kept_events_read_the_feed_once(spark, folder):
+    p = B.last_event_per_kind(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert p.count("Relation [") == 1
