@@ -158,13 +158,14 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One row per document: ``doc_id, document_key, fingerprint, component_id``.
+    """One row per document: ``doc_id, document_key, fingerprint, group, component_id``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are
-    linked; ``component_id`` is the smallest doc_id that links lead to, its own
-    included (null if all are null). Null and empty texts have fingerprint 0
-    and are linked like others. Repeated documents each get a row; other
-    columns are ignored.
+    linked. ``group`` is the smallest fingerprint that links lead to and tells
+    groups apart; ``component_id`` is the smallest doc_id of the group (null if
+    all are null), which groups can share where ids are null or repeated. Null
+    and empty texts have fingerprint 0 and are linked like others. Repeated
+    documents each get a row; other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
@@ -172,14 +173,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     grouped = distinct.join(roots, F.col("fingerprint") == F.col("vertex"), "left").select(
         F.col("fingerprint").alias("of"), "least", F.coalesce("root", "fingerprint").alias("group"))
     named = grouped.groupBy("group").agg(F.min("least").alias("component_id")).withColumnRenamed("group", "of_group")
-    named = grouped.join(named, F.col("group") == F.col("of_group")).select("of", "component_id")
+    named = grouped.join(named, F.col("group") == F.col("of_group")).select("of", "group", "component_id")
     return prints.join(named, F.col("fingerprint") == F.col("of")).select(
-        "doc_id", "document_key", "fingerprint", "component_id")
+        "doc_id", "document_key", "fingerprint", "group", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id."""
     groups = near_duplicates(docs, shingle, distance)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "document_key"))["document_key"].alias("keep"))
+    first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "document_key"))["document_key"].alias("keep"))
     single = docs.withColumn("_key", document_key(docs)).dropDuplicates(["_key"])
     return single.join(first.select("keep"), F.col("_key") == F.col("keep"), "left_semi").select(docs.columns)

@@ -56,6 +56,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({w[2] for w in brute_force(rows)})
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join(samples.prose(rng, 80)) for _ in range(6)]
+    assert len({plain_fingerprint(t) for t in texts}) == 6
+    rows = [(doc_id, t, "en", "s", 1) for doc_id, t in zip([None, None, None, 5, 5, 5], texts)]
+    rows += [(None, texts[0], "en", "s", 1), (5, texts[3], "en", "s", 1)]
+    kept = drop_near_duplicates(samples.frame(spark, rows)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 5])
 def test_no_link_is_missed(spark, distance):
     rng = random.Random(distance)
