@@ -2,21 +2,25 @@
 
 Known forms are regular expressions. Any other long run of code characters is
 a candidate for a battery of randomness tests in the smallest alphabet that
-holds it (hexadecimal, base 32, letters and digits, base 64):
+holds it (hexadecimal, base 32, letters and digits, the forms of base 64):
 
 * chi-squared: are the characters uniform over the alphabet?
 * runs: do they switch between the two halves of the alphabet at random?
 * serial correlation: is a character independent of the one before it?
 
 A random string passes all three. Short ordinary words may pass too, so each
-candidate also gets a p-value under the hypothesis that it is ordinary text,
-whose uneven letter use shows more clearly the longer the string is. The
+candidate also gets a p-value under the hypothesis that it is ordinary text:
+runs of letters, digits or signs, with letters as common as in prose. It is
+the string's probability in such text over that in a random string of its
+alphabet, which falls below x with a chance of x at most. The
 Benjamini-Hochberg rule over all candidates of the corpus keeps the expected
 share of ordinary strings among the findings below ``false_rate``.
 """
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +42,19 @@ ALPHABETS = [
     ("base 32", "^[A-Z2-7]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("lower", "^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("upper", "^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-    ("base 64", "^.+$", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
+    ("letters and digits", "^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
+    ("base 64", "^[0-9A-Za-z+/]+$", "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
+    ("base 64 of URLs", "^[0-9A-Za-z_-]+$", "-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
+    ("any", "^.+$", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
 ]
-#: Chance that two characters of ordinary text are equal.
-TEXT_MATCH = 0.065
+
+# Ordinary text: how often a to z occur in a thousand letters of English, the
+# share of letters that are any letter instead (other languages, names), the
+# runs that words and numbers are made of, and the chance that a run ends.
+LETTERS = [82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1]
+ANY_LETTER = 0.2
+RUNS = ["[A-Z]?[a-z]+", "[A-Z]+", "[0-9]+", "[+/_-]+"]
+RUN_ENDS = 0.2
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
@@ -54,10 +67,21 @@ def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), found)
 
 
+def _log10_in_text(value: Column, characters: Column, n: Column) -> Column:
+    """log10 of the probability of each string among ordinary text of its length ``n``."""
+    letters = [log10((1 - ANY_LETTER) * x / sum(LETTERS) + ANY_LETTER / len(LETTERS)) for x in LETTERS]
+    known = [*zip("0123456789", [-1.0] * 10), *zip("+/_-", [log10(1 / 4)] * 4),
+             *zip("abcdefghijklmnopqrstuvwxyz", letters), *zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ", letters)]
+    order, logs = F.lit("".join(c for c, _ in known)), F.lit([x for _, x in known])
+    by_character = F.aggregate(characters, F.lit(0.0), lambda a, c: a + F.get(logs, F.instr(order, c) - 1))
+    runs = F.regexp_count(value, F.lit("|".join(RUNS)))
+    return by_character + runs * log10(RUN_ENDS / len(RUNS)) + (n - runs) * log10(1 - RUN_ENDS)
+
+
 def randomness(df: DataFrame) -> DataFrame:
     """Adds to each string in ``value`` the z-scores ``z_uniform``, ``z_runs``
-    and ``z_serial`` of the battery, and ``z_text``, how much more even its
-    character use is than that of ordinary text of its length."""
+    and ``z_serial`` of the battery, and ``log_p``, the log10 of its p-value as
+    ordinary text."""
     letters = F.coalesce(*[F.when(F.col("value").rlike(p), F.lit(chars)) for _, p, chars in ALPHABETS])
     codes = F.transform(F.split("value", ""), lambda c: F.instr(F.col("letters"), c).cast("double"))
     df = df.withColumn("letters", letters).withColumn("k", F.length("letters").cast("double"))
@@ -80,26 +104,16 @@ def randomness(df: DataFrame) -> DataFrame:
     # Expected runs and their variance for the found numbers of low and high characters.
     both = 2 * F.col("ups") * (n - F.col("ups"))
     runs_sd = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
-    skew = k * TEXT_MATCH - 1
-    skew = F.greatest(skew, F.lit(0.5))
+    # Any of the alphabets may be the one that a random string was drawn from.
+    log_p = _log10_in_text(F.col("value"), F.split("value", ""), n) + n * F.log10(k) + log10(len(ALPHABETS))
     return df.select(
         "*", ((chi2 - free) / F.sqrt(2 * free)).alias("z_uniform"),
         F.when(both > 0, (F.col("turns") - both / n) / runs_sd).otherwise(F.lit(-99.0)).alias("z_runs"),
         F.coalesce(F.try_divide("lagged", "variance") * F.sqrt(n), F.lit(99.0)).alias("z_serial"),
-        ((free + (n - 1) * skew - chi2) / F.sqrt(2 * free + 4 * n * skew)).alias("z_text"),
+        F.least(log_p, F.lit(0.0)).alias("log_p"),
     ).drop("letters", "codes", "same", "ups", "turns", "mean", "lagged", "variance", "n", "k")
 
 
-def _log10_tail(z: Column) -> Column:
-    """log10 of the chance that a standard normal value exceeds ``z``.
-
-    A logistic curve near the centre and the leading term of the tail beyond.
-    """
-    near = -F.log10(1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
-    far = -(z * z / 2 + F.log(F.greatest(z, F.lit(1.0)) * 2.5066)) / 2.302585
-    return F.when(z > 4, far).when(z < -4, F.lit(0.0)).otherwise(near)
-
-
 def least_evidence(candidates: DataFrame, false_rate: float) -> DataFrame:
     """One row: the log10 p-value up to which candidates are findings.
 
@@ -143,7 +157,7 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01, most_z: float = 3.5)
     tested = randomness(found.where(is_random)).select(
         *[c for c in found.columns if c not in ("value", "accepted")],
         (F.greatest(F.abs("z_uniform"), F.abs("z_runs"), F.abs("z_serial")) <= most_z).alias("accepted"),
-        _log10_tail(F.col("z_text")).alias("log_p"))
+        "log_p")
     known = found.where(~is_random).drop("value").withColumn("log_p", F.lit(-1e12))
     scored = materialize(known.unionByName(tested))
     limit = least_evidence(scored.where(is_random), false_rate).first()["limit"]
