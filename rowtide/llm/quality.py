@@ -2,11 +2,12 @@
 
 Plain rules look at a document's length and repetition. The distribution rule
 compares how a document uses character classes and common words with how each
-language of the corpus does, by Jensen-Shannon distance. A document far from
-every language fails; short texts, whose histograms say little, are not judged.
+language of the corpus does, by Jensen-Shannon distance. A document fails if it
+is much farther from the nearest language than that language's own documents
+are, given its length: histograms of short texts are uneven by chance.
 
 All measures of a text are taken in its own row, so nothing but the small
-language references is shuffled.
+language references and the distances is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.text import split_words
+from rowtide.sources.tables import materialize
 
 SYMBOL = r"[#*$%&|<>]"
 # Character classes beside spaces, symbols and the rest, which is mostly lower-case letters.
@@ -62,7 +64,7 @@ def measure(docs: DataFrame, run: int = 3) -> DataFrame:
 def language_references(docs: DataFrame, common: int = 30, languages: int = 200) -> list[dict]:
     """Character classes and common words of each language, from all documents.
 
-    Returns ``{"classes": shares, "words": {word: share}}`` for the labels in
+    Returns ``{"lang": label, "classes": shares, "words": {word: share}}`` for the labels in
     ``lang``, the null label among them; of more than ``languages`` labels, the
     ones with most words. Only these few rows reach the driver.
     """
@@ -73,7 +75,7 @@ def language_references(docs: DataFrame, common: int = 30, languages: int = 200)
         F.expr(f"approx_top_k(word, {common}, 10000)").alias("top"))
     words = {r["lang"]: r["top"] for r in top.collect()}
     rows = classes.where("n > 0").orderBy(F.desc("n"), "lang").limit(languages).collect()
-    return [{"classes": [r[c] / sum(r[x] for x in HISTOGRAM) for c in HISTOGRAM],
+    return [{"lang": r["lang"], "classes": [r[c] / sum(r[x] for x in HISTOGRAM) for c in HISTOGRAM],
              "words": {t["item"]: t["count"] / r["n"] for t in words[r["lang"]]}} for r in rows]
 
 
@@ -88,15 +90,15 @@ def _sum(values: Column, f=lambda x: x) -> Column:
 
 
 def with_distance(measured: DataFrame, references: list[dict]) -> DataFrame:
-    """Adds ``distance``: to the nearest language, the mean of the distances of
-    the two histograms (0: alike, 1: nothing in common). Null if there are no
-    references or no words.
+    """Adds ``nearest``, the label of the nearest language, and ``distance`` to it: the
+    mean of the distances of the two histograms (0: alike, 1: nothing in
+    common). Both are null if there are no references or no words.
     """
     index = sorted({w for r in references for w in r["words"]})
     if not index:
-        return measured.withColumn("distance", F.lit(None).cast("double"))
+        return measured.withColumns({"distance": F.lit(None).cast("double"), "nearest": F.lit(None).cast("string")})
     shares = F.create_map(*[F.lit(x) for w in index for x in (w, [r["words"].get(w, 0.0) for r in references])])
-    known = F.array(*[F.struct(F.lit(r["classes"]).alias("classes"), F.lit(sum(r["words"].values())).alias("common"))
+    known = F.array(*[F.struct(F.lit(r["lang"]).cast("string").alias("lang"), F.lit(r["classes"]).alias("classes"), F.lit(sum(r["words"].values())).alias("common"))
                       for r in references])
     n = F.size("words").cast("double")
     df = measured.withColumn("common", F.filter("words", lambda w: w.isin(index)))
@@ -113,23 +115,47 @@ def with_distance(measured: DataFrame, references: list[dict]) -> DataFrame:
         root = lambda x: F.sqrt(F.greatest(x, F.lit(0.0)))
         return (root(by_class) + root(by_word)) / 2
 
-    return df.withColumn("distance", F.when(n > 0, F.array_min(F.transform(known, distance)))).drop(
-        "common", "seen", "own_classes")
+    by_language = F.transform(known, lambda ref, nth: F.struct(distance(ref, nth).alias("distance"), ref["lang"].alias("nearest")))
+    return df.withColumn("_near", F.when(n > 0, F.array_min(by_language))).select(
+        *measured.columns, "_near.distance", "_near.nearest")
 
 
-def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
-                  most_distance: float = 0.4) -> DataFrame:
+def with_limit(judged: DataFrame, reach: float = 3.0, least_docs: int = 100) -> DataFrame:
+    """Adds ``most_distance``, the limit for each document of ``lang, n_words, plain_failed, distance, nearest``.
+
+    Chance adds to the distance of a text by one over the root of its length;
+    one slope for that is fitted to all documents that pass the plain rules and
+    are nearest to their own language. Beyond that part, the limit lies
+    ``reach`` interquartile ranges above the upper quartile of the nearest
+    language's documents, or of all documents if it has under ``least_docs``.
+    Copies count once, and up to a quarter of junk moves the limit little.
+    """
+    own = judged.where(~F.col("plain_failed") & F.col("distance").isNotNull() & F.col("lang").eqNullSafe(F.col("nearest")))
+    own = own.select("lang", "n_words", "distance").distinct()
+    chance = 1 / F.sqrt("n_words")
+    slope = own.agg(F.regr_slope("distance", chance).alias("slope")).first()["slope"] or 0.0
+    quartiles = F.percentile_approx(F.col("distance") - slope * chance, [0.25, 0.75], 10000)
+    limit = lambda q: (F.get(q, F.lit(1)) + reach * (F.get(q, F.lit(1)) - F.get(q, F.lit(0)))).alias("limit")
+    overall = own.agg(quartiles.alias("q")).select(limit(F.col("q"))).first()["limit"]
+    limits = own.groupBy(F.col("lang").alias("of")).agg(quartiles.alias("q"), F.count("*").alias("n")).where(
+        F.col("n") >= least_docs).select("of", limit(F.col("q")))
+    return judged.join(F.broadcast(limits), F.col("nearest").eqNullSafe(F.col("of")), "left").select(
+        *judged.columns, (F.coalesce("limit", F.lit(overall).cast("double")) + slope * chance).alias("most_distance"))
+
+
+def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
     """One row per document: its counts, ``distance``, ``plain_failed`` and ``kept``.
 
     ``plain_failed`` is true under ``least_words`` words or if more than the
     share ``most_repeated`` of the words lies in repeated runs of three. ``kept`` is
-    true for the others unless their ``distance`` exceeds ``most_distance``.
-    Null and empty texts have no words and fail. Repeated documents each get a
-    row; other columns are ignored.
+    true for the others unless their ``distance`` exceeds the limit of the nearest
+    language. Null and empty texts have no words and fail. Repeated documents
+    each get a row; other columns are ignored.
     """
     df = with_distance(measure(docs), language_references(docs))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * most_repeated)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return df.select(
-        "doc_id", *[F.col(c).cast("long").alias(c) for c in counts], "distance", failed.alias("plain_failed"),
-        (~failed & F.coalesce(F.col("distance") <= most_distance, F.lit(True))).alias("kept"))
+    df = with_limit(materialize(df.select("doc_id", "lang", *counts, "distance", "nearest", failed.alias("plain_failed"))))
+    near = F.coalesce(F.col("distance") <= F.col("most_distance") + 1e-9, F.lit(True))
+    return df.select("doc_id", *[F.col(c).cast("long").alias(c) for c in counts], "distance", "plain_failed",
+                     (~F.col("plain_failed") & near).alias("kept"))

@@ -1,6 +1,11 @@
+import os
+import random
+import string
 from collections import Counter
 
+import pytest
 import samples
+from conftest import data_dir
 
 from rowtide.llm.quality import judge_quality
 
@@ -37,5 +42,23 @@ def test_text_unlike_any_language_fails(spark):
     assert all(kept[i] for i in long)
 
 
+def test_labelled_junk_fails_and_clean_prose_stays(spark):
+    docs = samples.corpus(spark, "sf0.01")
+    if docs is None:
+        pytest.skip("TEST_DATA_DIR is not set")
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(data_dir("sf0.01"), "labels.parquet")).collect()}
+    rng = random.Random(6)
+    # Random letters spaced like words, made up for this test.
+    noise = [" ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randrange(2, 10))) for _ in range(n))
+             for n in (100, 200, 400, 1000)]
+    made = samples.frame(spark, [(-1 - i, t, "en", "s", 1) for i, t in enumerate(noise)])
+    both = docs.select("doc_id", "text", "lang").union(made.select("doc_id", "text", "lang"))
+    judged = [r for r in judge_quality(both).collect() if not r.plain_failed]
+    assert not any(r.kept for r in judged if r.doc_id < 0)
+    kept = lambda quality: [r.kept for r in judged if labels.get(r.doc_id) == quality]
+    assert len(kept(0)) > 10 and sum(kept(0)) == 0
+    assert sum(kept(1)) >= 0.99 * len(kept(1))
+
+
 def test_empty_table(spark):
     assert judge_quality(samples.frame(spark, samples.documents()).limit(0)).count() == 0
