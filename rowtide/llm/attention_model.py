@@ -36,7 +36,7 @@ class AttentionModel:
     names: np.ndarray
     rare: np.ndarray
     window: int = 32
-    overlap: int = 4
+    overlap: int = 16
 
     @classmethod
     def new(cls, counts: np.ndarray, width: int = 16, hidden: int = 32, seed: int = 1) -> AttentionModel:
@@ -146,8 +146,8 @@ class AttentionModel:
     def log_probabilities(self, texts: list[np.ndarray], batch: int = 256) -> np.ndarray:
         """Natural log-probability of each text, given as subword ids.
 
-        Windows overlap, so that ids have others before them to go by; each id
-        is scored in one window only.
+        Windows overlap by half, so that every id has as many others before it to
+        go by, as far as the text has them; each id is scored in one window only.
         """
         stride, place = self.window - self.overlap, np.arange(self.window + 1)
         size = np.array([len(t) for t in texts], np.int64)
