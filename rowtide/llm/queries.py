@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import (
-    decontamination, language_id, lm_scoring, mixing, quality, secret_scan, simhash, substring_dedup, toxicity, url_filter,
+    decontamination, language_id, lm_scoring, mixing, personal_data, quality, secret_scan, simhash, substring_dedup, toxicity, url_filter,
 )
 from rowtide.sources.tables import table_path
 
@@ -94,6 +94,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by complete form and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_field(docs))
+    known = F.filter("spans", lambda s: s["known"])
+    count = lambda kind: F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        _digest(listed(known)).alias("base_sha256"), F.array_join(listed(F.col("spans")), ",").alias("spans"))
+
+
 HOST_RULES = [
     url_filter.HostRule("org", "/", "allow"), url_filter.HostRule("example.org", "/es/", "block"),
     url_filter.HostRule("example.org", "/en/1", "block"), url_filter.HostRule("com", "/fr/", "allow"),
