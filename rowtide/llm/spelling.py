@@ -25,17 +25,22 @@ from xxhash import xxh3_128_digest
 from rowtide.sources.tables import materialize
 
 NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
+AT_ONCE = 500  # texts
 TERMINATOR = b"|"
 WHOLE, EDITED, SHORTENS = range(3)
 
 
 def count_words(docs: DataFrame, least_length: int = 6) -> DataFrame:
     """``(word, n)``: how often ``text`` has each run of letters, A-Z in lower case."""
+    def long_words(texts: pa.Array) -> pa.Array:
+        words = pc.split_pattern_regex(texts, NOT_LETTERS).flatten()
+        return words.filter(pc.greater_equal(pc.utf8_length(words), least_length))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pc.split_pattern_regex(batch["text"], NOT_LETTERS).flatten()
-            found = pa.Table.from_struct_array(words.value_counts())
-            found = found.filter(pc.greater_equal(pc.utf8_length(found["values"]), least_length))
+            # Few texts are split at a time, as their words take several times their room.
+            words = [long_words(batch["text"].slice(at, AT_ONCE)) for at in range(0, len(batch), AT_ONCE)]
+            found = pa.Table.from_struct_array(pa.chunked_array(words, pa.string()).value_counts())
             yield from pa.table({"word": pc.ascii_lower(found["values"]), "n": found["counts"]}).to_batches()
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -62,7 +67,7 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = ((beginning, rank, role) for word, rank in zip(batch["word"].to_pylist(), batch["rank"].to_pylist())
                     for beginning, role in rotations(word))
-            while some := list(islice(rows, 100_000)):
+            while some := list(islice(rows, 20_000)):
                 yield pa.record_batch(dict(zip(("beginning", "rank", "role"), map(pa.array, zip(*some)))))
 
     rank, role = F.col("rank"), F.col("role")
