@@ -88,6 +88,7 @@ def _classify(df: DataFrame, spec: S.FeedSpec) -> DataFrame:
     is_marker = f"endswith(topic, {J.lit(spec.marker_suffix)})"
     is_parent = f"endswith(topic, {J.lit(spec.parent_suffix)})"
     is_child = f"endswith(topic, {J.lit(spec.child_suffix)})"
+    child_ops = ", ".join(map(J.lit, spec.child_upsert_ops))
     after_p = J.present_sql(*r("after"))
     before_p = J.present_sql(*r("before"))
     df = df.selectExpr(
@@ -101,7 +102,7 @@ def _classify(df: DataFrame, spec: S.FeedSpec) -> DataFrame:
         f"WHEN {is_marker} THEN CASE WHEN {status} RLIKE {J.lit(_END_RE)} THEN '{S.TX_END}' ELSE '{S.TX_OTHER}' END "
         f"WHEN {is_parent} AND {after_p} THEN '{S.PARENT_UPSERT}' "
         f"WHEN {is_parent} AND op = 'd' AND {before_p} THEN '{S.PARENT_DELETE}' "
-        f"WHEN {is_child} AND op IN ('c', 'u') AND {after_p} THEN '{S.CHILD_UPSERT}' "
+        f"WHEN {is_child} AND op IN ({child_ops}) AND {after_p} THEN '{S.CHILD_UPSERT}' "
         f"WHEN {is_child} AND op = 'd' AND {before_p} THEN '{S.CHILD_DELETE}' END"
     )
     df = df.selectExpr("*", f"{kind} AS _kind")
@@ -117,7 +118,7 @@ ExtraFn = Callable[[str, str], dict]
 
 
 def records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None, extra: ExtraFn | None = None,
-            dedupe: bool = True) -> DataFrame:
+            dedupe: bool = True, record_key: bool = False) -> DataFrame:
     """Every record of the subscribed topics, classified and projected.
 
     One row per distinct ``(topic, partition, offset)``. ``reason`` is NULL for
@@ -125,13 +126,15 @@ def records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None, extra:
     first that applies). Projected columns are typed and small, and the
     VARIANT is dropped before the de-duplicating shuffle. ``extra`` may add
     columns: it gets the SQL names of the value and of the chosen image and
-    returns ``{name: Column}``.
+    returns ``{name: Column}``. With ``record_key`` the row's own key in the
+    message key is added, NULL where it is missing or no integer.
     """
     ensure_json_conf(feed)
     topics = list(topics) if topics is not None else list(spec.topics)
     src = feed.where(F.col("topic").isin(topics)) if topics else feed
     src = spread_records(src)
-    base = src.selectExpr("topic", "partition", "offset", "timestamp", f"{parse_value_sql('value')} AS _v")
+    keys = [f"{J.field_sql(parse_value_sql('key'), spec.record_key_field)} AS _key"] if record_key else []
+    base = src.selectExpr("topic", "partition", "offset", "timestamp", f"{parse_value_sql('value')} AS _v", *keys)
     base = _classify(base, spec)
     fields = [
         *spec.upsert_key_fields, *spec.delete_key_fields, *spec.first_name_fields, *spec.last_name_fields,
@@ -163,6 +166,7 @@ def records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED, topics=None, extra:
         f"CASE WHEN {is_child} THEN {J.coerce_lenient_sql(*cid)} END AS info_id",
         f"CASE WHEN {is_child} THEN {J.coerce_key_sql(*cpk)} END AS parent_key",
         f"CASE WHEN {cu} THEN {J.text_sql(ctx[0], 'null', ctx[1])} END AS info",
+        *([f"{J.coerce_key_sql('_key')} AS record_key"] if record_key else []),
     ]
     if extra is None:
         out = base.selectExpr(*cols)

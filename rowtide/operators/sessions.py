@@ -49,7 +49,7 @@ def _slot(kind: str, cols: list[str], extra: list[str]) -> str:
     fields += [f"'{c}', {c}" for c in cols]
     if kind == S.PARENT_UPSERT:
         fields += [f"'{c}', {c}" for c in extra]
-    return f"max(CASE WHEN kind = '{kind}' THEN named_struct({', '.join(fields)}) END)"
+    return f"CASE WHEN kind = '{kind}' THEN named_struct({', '.join(fields)}) END"
 
 
 def _interval_us(us: Column) -> Column:
@@ -72,7 +72,7 @@ def session_aggregates(parent_extra: list[str] | None = None) -> list[Column]:
     for kind, name in _COUNTS.items():
         aggs.append(f"count(CASE WHEN kind = '{kind}' THEN 1 END) AS {name}")
     for kind, (slot, cols) in _SLOTS.items():
-        aggs.append(f"{_slot(kind, cols, extra)} AS {slot}")
+        aggs.append(f"max({_slot(kind, cols, extra)}) AS {slot}")
     return [F.expr(a) for a in aggs]
 
 
@@ -103,6 +103,19 @@ def tx_sessions(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED, parent_extra:
     return out.drop("_w")
 
 
+def single_event_sessions(events: DataFrame) -> DataFrame:
+    """Each event as a session of its own, with the columns of :func:`tx_sessions`.
+
+    A narrow transformation, so a snapshot of a whole database isn't shuffled
+    to find out that its rows stand alone.
+    """
+    return events.selectExpr(
+        "tx_id", "timestamp AS session_start", "timestamp AS session_end", "CAST(1 AS BIGINT) AS events",
+        f"CAST(kind IN ('{S.TX_END}', '{S.TX_OTHER}') AS BIGINT) AS markers",
+        *[f"CAST(kind = '{kind}' AS BIGINT) AS {name}" for kind, name in _COUNTS.items()],
+        f"{_ORD} AS last_ord", *[f"{_slot(kind, cols, [])} AS {slot}" for kind, (slot, cols) in _SLOTS.items()])
+
+
 def session_buckets(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     """Map each ``(tx_id, bucket)`` that holds events to its session start.
 

@@ -53,6 +53,10 @@ class FeedSpec:
     child_id_field: str = "Id"
     child_parent_field: str = "SampleId"
     child_text_field: str = "AdditionalInformation"
+    # Operations that upsert a child; snapshot reads ("r") are among them only where a job says so.
+    child_upsert_ops: tuple[str, ...] = ("c", "u")
+    # The row's own key in a record's message key.
+    record_key_field: str = "Id"
     # Idle gap that closes a transaction session, in milliseconds.
     gap_ms: int = 5000
     subscribed: tuple[str, ...] | None = field(default=None)
@@ -73,5 +77,9 @@ class FeedSpec:
     def with_gap_ms(self, gap_ms: int) -> "FeedSpec":
         return replace(self, gap_ms=int(gap_ms))
 
+    def with_snapshots(self) -> "FeedSpec":
+        """Snapshot reads of children count as inserts, as those of parents do."""
+        return replace(self, child_upsert_ops=("c", "u", "r"))
+
 
 LAB_FEED = FeedSpec()

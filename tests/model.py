@@ -180,7 +180,7 @@ def first_text(image, aliases):
 
 # ---------------------------------------------------------------- records
 
-def classify(r):
+def classify(r, child_ops=("c", "u")):
     """Parsed value, op text, tx id, kind and image of one record."""
     v = parse(decode(r["value"]))
     topic = r["topic"]
@@ -203,18 +203,18 @@ def classify(r):
         elif op == "d" and present(before):
             k, img = "parent_delete", before
     elif topic.endswith(".SamplesAdditionalInfo"):
-        if op in ("c", "u") and present(after):
+        if op in child_ops and present(after):
             k, img = "child_upsert", after
         elif op == "d" and present(before):
             k, img = "child_delete", before
     return v, op, tx, k, img
 
 
-def records(rows, topics=TOPICS):
+def records(rows, topics=TOPICS, child_ops=("c", "u")):
     """Classified, projected records of the topics (repeats once)."""
     out = []
     for r in dedupe([r for r in rows if r["topic"] in topics]):
-        v, op, tx, k, img = classify(r)
+        v, op, tx, k, img = classify(r, child_ops)
         if v is None:
             reason = "invalid"
         elif k is None:
@@ -227,8 +227,8 @@ def records(rows, topics=TOPICS):
             reason = None
         e = dict(topic=r["topic"], partition=r["partition"], offset=r["offset"], timestamp=r["timestamp"],
                  tx_id=tx, op=op, kind=k, reason=reason, event_key=None, key_source=None,
-                 first_name=None, last_name=None, info_id=None, parent_key=None, info=None, value=v, image=img)
-        if reason is None:
+                 first_name=None, last_name=None, info_id=None, parent_key=None, info=None, value=v, image=img, key=r["key"])
+        if reason in (None, "no_tx_id"):
             if k == "parent_upsert":
                 e["event_key"], e["key_source"] = resolve_key(img, ("id", "Id", "SampleId"))
                 e["first_name"] = first_text(img, ("PatientFirstName", "patientFirstName"))
@@ -333,3 +333,43 @@ def apply(target_rows, change_list, clock, versions=None):
         if versions is not None:
             versions.append((c, dict(table[k]) if k in table else None))
     return table
+
+
+# ---------------------------------------------------------------- source tables
+
+def mirror(rows):
+    """The last event of each source row, by table and row id."""
+    state = {}
+    for e in sorted(records(rows, child_ops=("c", "u", "r")), key=ord_of):
+        if e["kind"] is None or e["reason"] == "invalid":
+            continue
+        parent = e["kind"].startswith("parent")
+        key = parse(decode(e["key"]))
+        row_id = coerce_key(get(key, "Id")) if key is not None else None
+        if row_id is None:
+            row_id = e["event_key"] if parent else e["info_id"]
+        if row_id is not None and row_id > 0:
+            gone = e["kind"].endswith("delete")
+            state[("Samples" if parent else "SamplesAdditionalInfo", row_id)] = dict(
+                deleted=gone, sample_id=None if gone else row_id if parent else e["parent_key"],
+                first_name=e["first_name"], last_name=e["last_name"], info=e["info"], order=ord_of(e))
+    return state
+
+
+def problems(table, source):
+    """``(sample_id, problem)`` where the target, by sample id, disagrees with the source."""
+    found = set()
+    for (name, key), s in source.items():
+        if name == "Samples":
+            t = table.get(key)
+            if t is None and not s["deleted"]:
+                found.add((key, "missing"))
+            elif t is not None and s["deleted"]:
+                found.add((key, "undeleted"))
+            elif t is not None and (t["first_name"], t["last_name"]) != (s["first_name"], s["last_name"]):
+                found.add((key, "names"))
+    for key, t in table.items():
+        n = source.get(("SamplesAdditionalInfo", t["info_id"]))
+        if n is not None and (n["deleted"] or n["sample_id"] != key or n["info"] != t["info"]):
+            found.add((key, "note"))
+    return found
