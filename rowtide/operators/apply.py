@@ -87,6 +87,11 @@ def _agg_columns(is_up: Column, is_del: Column, co: Column) -> list[Column]:
     return [F.expr(a) for a in aggs]
 
 
+def _alive() -> Column:
+    """Whether a key has a row after its last change."""
+    return F.expr("CASE WHEN _D IS NULL THEN _B IS NOT NULL OR _U IS NOT NULL ELSE coalesce(_U > _D, false) END")
+
+
 def _final_columns(clock: Column) -> list[Column]:
     cols = [F.col("sample_id")]
     for c in VALUE_COLUMNS:
@@ -127,9 +132,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, clock=None) -> DataFram
     is_up = F.col("action") == UPSERT
     is_del = F.col("action") == DELETE
     agg = both.groupBy("sample_id").agg(F.max("_B").alias("_B"), *_agg_columns(is_up, is_del, co))
-    D, U, B = F.col("_D"), F.col("_U"), F.col("_B")
-    alive = F.when(D.isNull(), B.isNotNull() | U.isNotNull()).otherwise(U.isNotNull() & (U > D))
-    return agg.where(alive).select(*_final_columns(clk))
+    return agg.where(_alive()).select(*_final_columns(clk))
 
 
 def per_key_changes(changes: DataFrame) -> DataFrame:
@@ -139,35 +142,18 @@ def per_key_changes(changes: DataFrame) -> DataFrame:
         *_agg_columns(F.col("action") == UPSERT, F.col("action") == DELETE, co))
 
 
-def apply_small_batch(target: DataFrame, changes: DataFrame, clock=None,
-                      max_broadcast_keys: int = 1_000_000, checkpoint: bool = True) -> DataFrame:
-    """:func:`apply_changes` for a batch that touches few keys.
+def apply_net(target: DataFrame, net: DataFrame, clock=None, part: str | None = None) -> DataFrame:
+    """:func:`apply_changes` for the aggregates of :func:`per_key_changes`.
 
-    The per-key aggregates of the batch are counted; with ``checkpoint``
-    they are first written to the shared folder, so an expensive lineage is
-    computed once (callers whose changes are cheap to read again pass
-    False). When there are at most ``max_broadcast_keys`` keys they are
-    broadcast: the stored table streams past them without a shuffle, and
-    keys it does not hold are added from the small side. Beyond the bound
-    the batch is applied by the shuffling union of :func:`apply_changes`.
+    ``part`` names a column of both tables that follows from the key and by which
+    the result is to be written: rows are then dealt by it, and only once.
     """
-    from rowtide.sources.tables import materialize
-
-    net = per_key_changes(changes)
-    if checkpoint:
-        net = materialize(net)
-    if net.count() > max_broadcast_keys:
-        return apply_changes(target, changes, clock)
-    clk = clock_column(clock)
-    base = target.select("sample_id", F.struct(*[F.col(c) for c in (*VALUE_COLUMNS, "updated_at")]).alias("_B"))
-    stored = base.join(F.broadcast(net.withColumn("_hit", F.lit(True))), "sample_id", "left")
-    matched = stored.where(F.col("_hit")).select("sample_id")
-    new = net.join(F.broadcast(matched), "sample_id", "left_anti").withColumn(
-        "_B", F.lit(None).cast(base.schema["_B"].dataType))
-    both = stored.drop("_hit").unionByName(new)
-    D, U, B = F.col("_D"), F.col("_U"), F.col("_B")
-    alive = F.when(D.isNull(), B.isNotNull() | U.isNotNull()).otherwise(U.isNotNull() & (U > D))
-    return both.where(alive).select(*_final_columns(clk))
+    keys = ["sample_id", *([part] if part else [])]
+    stored = target.select(*keys, F.struct(*[F.col(c) for c in (*VALUE_COLUMNS, "updated_at")]).alias("_B"))
+    both = stored.unionByName(net, allowMissingColumns=True)
+    both = both.repartition(part) if part else both
+    agg = both.groupBy(*keys).agg(F.max("_B").alias("_B"), *[F.max(c).alias(c) for c in net.columns if c not in keys])
+    return agg.where(_alive()).select(*_final_columns(clock_column(clock)), *keys[1:])
 
 
 def upsert_keep_existing(target: DataFrame, changes: DataFrame, clock=None) -> DataFrame:

@@ -73,6 +73,6 @@ def test_apply_equals_sequential(spark, seed):
     want = sorted(((k, r["first_name"], r["last_name"], r["info_id"], r["info"], r["updated_at"])
                    for k, r in sequential(stored, changes).items()), key=repr)
     assert got == want
-    small = rows(A.apply_small_batch(target, ch, CLOCK, checkpoint=False).withColumn(
+    small = rows(A.apply_net(target, A.per_key_changes(ch), CLOCK).withColumn(
         "updated_at", F.when(F.col("updated_at") == F.lit(CLOCK).cast("timestamp"), "new").otherwise("old")))
     assert small == want

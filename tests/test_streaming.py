@@ -14,8 +14,13 @@ import pytest
 
 from conftest import data_dir
 from helpers import rows
+from pyspark.sql import functions as F
+from rowtide import spec as S
 from rowtide.plans import batch as B
 from rowtide.plans import reports as R
+from rowtide.sources import feed as FD
+from rowtide.sources import tables as T
+from rowtide.streaming import continuous as C
 from rowtide.streaming import reports as SR
 from rowtide.streaming import sync as ST
 
@@ -51,7 +56,7 @@ def test_stream_equals_batch(spark, split_feed, scratch_dir):
     got = ST.current_table(spark, ST.StreamRun(spark, out), None)
     assert rows(got) == rows(B.apply_ordered(spark, folder))
     assert c["dropped_by_watermark"] == 0
-    assert len(os.listdir(os.path.join(out, "versions"))) > 3
+    assert len(ST.StreamRun(spark, out).table.versions()) > 3
     quarantine = ST.read_batches(spark, os.path.join(out, "quarantine"), SR.REJECTED_SCHEMA)
     assert rows(quarantine) == rows(R.rejected_records(spark, folder))
 
@@ -107,9 +112,33 @@ def test_stream_reports_equal_batch_reports(spark, split_feed, scratch_dir, monk
     assert rows(got) == rows(R.rejected_records(spark, folder))
 
 
-def test_small_lateness_drops_and_counts_late_rows(spark, split_feed, scratch_dir):
-    folder, feed = split_feed
-    out = os.path.join(scratch_dir, "stream_c")
-    c = ST.run_sync_stream(spark, feed, _tables(folder)[1], out, lateness="1 second", max_files_per_trigger=1)
-    assert c["dropped_by_watermark"] >= 0
-    assert c["input_rows"] > 0
+def test_small_lateness_drops_and_counts_late_rows(spark, scratch_dir):
+    """Made for the test: a record of 10:00, one of 11:00, then one of 10:00:01 in a third batch."""
+    feed, out = os.path.join(scratch_dir, "late_feed"), os.path.join(scratch_dir, "stream_late")
+    target = os.path.join(scratch_dir, "late_target")
+    spark.createDataFrame([], T.TARGET_SCHEMA).write.parquet(target)
+    for i, (at, key) in enumerate([("10:00:00", 1), ("11:00:00", 2), ("10:00:01", 3), ("12:00:00", 4)]):
+        value = json.dumps({"op": "c", "after": {"Id": key, "PatientFirstName": "A"}, "transaction": {"id": f"t{key}"}})
+        row = spark.createDataFrame([(value, S.LAB_FEED.parent_topic, 0, i)], "value string, topic string, partition int, offset long")
+        row.selectExpr("CAST(NULL AS BINARY) AS key", "CAST(value AS BINARY) AS value", "topic", "partition", "offset",
+                       f"TIMESTAMP '2026-03-02 {at}' AS timestamp", "0 AS timestampType").coalesce(1).write.mode("append").parquet(feed)
+        got = ST.run_sync_stream(spark, feed, target, out, lateness="1 second", close_at_end=i == 3)
+        assert got["dropped_by_watermark"] == (i == 2)
+    assert [r[0] for r in rows(ST.current_table(spark, ST.StreamRun(spark, out), None), ["sample_id"])] == [1, 2, 4]
+
+
+def test_continuous_runs_take_up_open_transactions(spark, split_feed, scratch_dir):
+    folder, _ = split_feed
+    feed, job = os.path.join(scratch_dir, "daily_feed"), os.path.join(scratch_dir, "daily_job")
+    whole, target = FD.read_feed(spark, _tables(folder)[0]), T.read_target(spark, _tables(folder)[1])
+    days = [r[0] for r in whole.select(F.to_date("timestamp")).distinct().orderBy(F.to_date("timestamp")).collect()]
+    read = 0
+    for day in days:
+        whole.where(F.to_date("timestamp") == F.lit(day)).coalesce(1).write.mode("append").parquet(feed)
+        got = C.keep_in_sync(spark, FD.read_feed_stream(spark, feed), target, job, trigger="0 seconds",
+                             until_read=True, final=day == days[-1])
+        assert got["dropped_by_watermark"] == 0
+        read += got["input_rows"]
+    assert read == whole.count() + 1  # and a heartbeat at the end
+    assert rows(C.synced_table(spark, job)) == rows(B.apply_ordered(spark, folder))
+    assert rows(C.synced_table(spark, job, version=0)) == rows(target)
