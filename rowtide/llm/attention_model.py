@@ -14,17 +14,20 @@ import numpy as np
 
 GROUP = 32
 IDS = GROUP * GROUP
+MOST, LEAST = 80, 1e-35  # a logit, and a sum of exponentials
 START, OTHER = 0, 1  # ids of the window before a text and of all rare subwords
 
 
-def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turns ``x`` into its exponentials and gives the sum of each row as well.
-
-    Values are moderate, so no row's greatest is taken off; a product with
-    ones sums short rows fastest.
-    """
-    np.exp(x, out=x)
-    return x, x @ np.ones((x.shape[-1], 1), x.dtype)
+def _exp(x: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Turns ``x`` into its exponentials, 0 where not ``seen``, and gives the sum of
+    each row as well. Values are bounded, so that no sum overflows or is 0; a
+    product with ones sums short rows fastest."""
+    np.exp(np.minimum(x, MOST, out=x), out=x)
+    if seen is not None:
+        x *= seen
+    total = x @ np.ones((x.shape[-1], 1), x.dtype)
+    total += LEAST
+    return x, total
 
 
 @dataclass
@@ -54,6 +57,14 @@ class AttentionModel:
         weights = {k: (rng.normal(0, 0.2, s) if "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shape.items()}
         return cls(weights, names, rare)
 
+    def flat(self) -> np.ndarray:
+        """All weights end to end."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        at = np.cumsum([0, *[w.size for w in self.weights.values()]])
+        self.weights = {k: values[a:b].astype(np.float32).reshape(w.shape) for (k, w), a, b in zip(self.weights.items(), at, at[1:])}
+
     def _read(self, x: np.ndarray):
         """Hidden states of windows of ids, with what the gradient needs."""
         w = self.weights
@@ -61,10 +72,14 @@ class AttentionModel:
         e += w["places"]
         q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
         s = (q / np.float32(np.sqrt(e.shape[-1]))) @ k.transpose(0, 2, 1)
-        s += np.triu(np.full(s.shape[1:], -60, np.float32), 1)  # no id sees later ones
-        a, total = _exp(s)
+        a, total = _exp(s, np.tri(s.shape[1], dtype=s.dtype))  # no id sees later ones
         a /= total
         av = a @ v
+        h, r, out = self._finish(av, e)
+        return out, (e, q, k, v, a, av, h, r)
+
+    def _finish(self, av: np.ndarray, e: np.ndarray):
+        w = self.weights
         h = av @ w["mix"]
         h += e
         r = h @ w["up"]
@@ -72,7 +87,31 @@ class AttentionModel:
         np.maximum(r, 0, out=r)
         out = r @ w["down"]
         out += h
-        return out, (e, q, k, v, a, av, h, r)
+        return h, r, out
+
+    def _reader(self):
+        """A function like ``_read`` for the states of some places of each window only.
+
+        All ids of a window are attended to, but only the given places ask. What an
+        id or a place adds to queries, keys and values is worked out once.
+        """
+        w, width = self.weights, self.weights["query"].shape[0]
+        scaled = w["query"] / np.float32(np.sqrt(width))
+        asking = [np.hstack([t, t @ scaled]) for t in (w["ids"], w["places"])]
+        asked = [np.hstack([t @ w["key"], t @ w["value"]]) for t in (w["ids"], w["places"])]
+        seen = np.tri(self.window, dtype=np.float32)
+
+        def read(x: np.ndarray, places: np.ndarray) -> np.ndarray:
+            eq = asking[0].take(np.take_along_axis(x, places, axis=1), axis=0)
+            eq += asking[1].take(places, axis=0)
+            kv = asked[0].take(x, axis=0)
+            kv += asked[1]
+            a, total = _exp(eq[..., width:] @ kv[..., :width].transpose(0, 2, 1), seen.take(places, axis=0))
+            av = a @ kv[..., width:]
+            av /= total
+            return self._finish(av, eq[..., :width])[2]
+
+        return read
 
     def _output(self, h: np.ndarray, y: np.ndarray, learn: bool = False):
         """Log-probabilities of the ids ``y`` after the states ``h``, and gradients of their mean loss."""
@@ -87,7 +126,7 @@ class AttentionModel:
             """Log-probabilities of the chosen outputs and, to learn, the loss by output."""
             x, at = h @ weight, (np.arange(len(h)), chosen)
             x += bias
-            own = x[at]
+            own = np.minimum(x[at], MOST)
             x, total = _exp(x)
             if learn:
                 x /= total
@@ -144,25 +183,33 @@ class AttentionModel:
                 self.weights[k] -= np.float32(pace) * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-8)
 
     def log_probabilities(self, texts: list[np.ndarray], batch: int = 256) -> np.ndarray:
-        """Natural log-probability of each text, given as subword ids.
+        """Natural log-probability of each text, given as subword ids."""
+        size = [len(t) for t in texts]
+        logs = self.id_log_probabilities(np.concatenate([np.zeros(0, np.int64), *texts]), np.array(size, np.int64), batch)
+        return np.bincount(np.repeat(np.arange(len(size)), size), logs, len(size))
+
+    def id_log_probabilities(self, ids: np.ndarray, size: np.ndarray, batch: int = 256) -> np.ndarray:
+        """Natural log-probability of each id of texts that lie end to end, ``size`` ids each.
 
         Windows overlap by half, so that every id has as many others before it to
         go by, as far as the text has them; each id is scored in one window only.
         """
         stride, place = self.window - self.overlap, np.arange(self.window + 1)
-        size = np.array([len(t) for t in texts], np.int64)
-        run = np.concatenate([x for t in texts for x in ([START], self.names[t])] + [np.full(self.window, START)])
         offset, windows = np.cumsum(size + 1) - size - 1, -(-size // stride)
-        text = np.repeat(np.arange(len(texts)), windows)
+        text = np.repeat(np.arange(len(size)), windows)
         first = (np.arange(len(text)) - (np.cumsum(windows) - windows)[text]) * stride
-        total = np.array([self.rare[t].sum() for t in texts])
+        run = np.full(len(ids) + len(size) + self.window, START)  # each text follows a START
+        at_id = np.arange(len(ids)) + np.repeat(np.arange(len(size)), size)  # where an id's START or predecessor is
+        run[at_id + 1] = self.names[ids]
+        logs = np.zeros(len(run))
+        read = self._reader()
         for at in range(0, len(text), batch):
             i, f = text[at:at + batch], first[at:at + batch, None]
             begin = np.maximum(f - self.overlap, 0)
-            ids = run[offset[i][:, None] + begin + place]  # may run on into the next text, which nothing scored sees
-            target = begin + place[:-1]  # the text position that each place predicts
-            scored = (target >= f) & (target < np.minimum(f + stride, size[i][:, None]))
-            out, _ = self._read(ids[:, :-1])
-            logs, _ = self._output(out[scored], ids[:, 1:][scored])
-            total += np.bincount(np.repeat(i, scored.sum(axis=1)), logs, len(texts))
-        return total
+            x = run[offset[i][:, None] + begin + place]  # may run on into the next text, which nothing scored sees
+            places = f - begin + np.arange(stride)  # each predicts the id after it
+            scored = f + np.arange(stride) < size[i][:, None]
+            out = read(x[:, :-1], places)
+            logs[(offset[i][:, None] + begin + places)[scored]] = self._output(
+                out[scored], np.take_along_axis(x, places + 1, axis=1)[scored])[0]
+        return logs[at_id] + self.rare[ids]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,12 @@ class Texts:
 
     doc_ids: pa.Array
     order: np.ndarray  # ids as numbers, for comparison
-    words: list[list[bytes]]  # runs of non-space characters
+    text: pa.Array  # null for none
+
+    @cached_property
+    def words(self) -> list[list[bytes]]:
+        """The runs of non-space characters of each text."""
+        return [(t or b"").split() for t in self.text.cast(pa.binary()).to_pylist()]
 
     @classmethod
     def of(cls, table: pa.Table) -> Texts:
@@ -54,8 +60,8 @@ class Texts:
         ids = table.column("doc_id").combine_chunks()
         order = ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
         by_id = np.argsort(order, kind="stable")  # nulls sort last above
-        texts = table.column("text").cast(pa.binary()).to_pylist()
-        return cls(ids.take(pa.array(by_id)), order[by_id], [(texts[i] or b"").split() for i in by_id])
+        text = table.column("text").combine_chunks()
+        return cls(ids.take(pa.array(by_id)), order[by_id], text.take(pa.array(by_id)))
 
 
 def _pack(values: np.ndarray) -> bytes:

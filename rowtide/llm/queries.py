@@ -36,7 +36,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality counts of each document and whether it is kept."""
-    return quality.judge_quality(_table(spark, tables_dir, "documents")).withColumnRenamed("plain_failed", "base_failed")
+    judged = quality.judge_quality(_table(spark, tables_dir, "documents")).withColumnRenamed("plain_failed", "base_failed")
+    return judged.select(*[c for c in judged.columns if c != "distance"], "distance")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,4 +125,4 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = lm_scoring.fit_model(docs.where(_remainder(10) != 0), ranks)
     learns = lambda doc_id: doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 != 0
     scored = lm_scoring.score_texts(docs, learns, ranks, model)
-    return scored.withColumn("held_out", _remainder(10) == 0)
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), *scored.columns[1:])
