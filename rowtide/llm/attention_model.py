@@ -14,7 +14,7 @@ import numpy as np
 
 GROUP = 32
 IDS = GROUP * GROUP
-MOST, LEAST = 80, 1e-35  # a logit, and a sum of exponentials
+MOST, LEAST = 80, np.float32(1e-35)  # a logit, and a sum of exponentials
 START, OTHER = 0, 1  # ids of the window before a text and of all rare subwords
 
 
@@ -122,25 +122,35 @@ class AttentionModel:
         cuts = np.searchsorted(group, np.arange(GROUP + 1))
         grads = {k: np.zeros_like(w[k]) for k in ("members", "member_bias")} if learn else {}
 
-        def choose(h: np.ndarray, weight: np.ndarray, bias: np.ndarray, chosen: np.ndarray):
+        # Each state gets a 1 for the bias. Where no logit can be large, none needs a bound.
+        ones = np.ones((len(h), 1), h.dtype)
+        with_bias = lambda weight, bias: np.concatenate([weight, bias[..., None, :]], axis=-2)
+        groups, members = with_bias(w["groups"], w["group_bias"]), with_bias(w["members"], w["member_bias"])
+        longest = lambda x, axis: np.sqrt(np.square(x).sum(axis=axis).max(initial=0))
+        state = np.hstack([h, ones])
+        bounded = longest(state, -1) * max(longest(groups, -2), longest(members, -2)) < MOST
+
+        def choose(state: np.ndarray, weight: np.ndarray, chosen: np.ndarray):
             """Log-probabilities of the chosen outputs and, to learn, the loss by output."""
-            x, at = h @ weight, (np.arange(len(h)), chosen)
-            x += bias
-            own = np.minimum(x[at], MOST)
-            x, total = _exp(x)
+            x, at = state @ weight, (np.arange(len(state)), chosen)
+            if not bounded:
+                np.minimum(x, MOST, out=x)
+            own = x[at]
+            np.exp(x, out=x)
+            total = x @ np.ones((x.shape[-1], 1), x.dtype) + LEAST
             if learn:
                 x /= total
                 x[at] -= 1
                 x /= len(y)
             return own - np.log(total[:, 0]), x
 
-        logs, p = choose(h, w["groups"], w["group_bias"], group)
+        logs, p = choose(state, groups, group)
         if learn:
             grads |= {"groups": h.T @ p, "group_bias": p.sum(axis=0)}
             back = p @ w["groups"].T
         for g in np.flatnonzero(np.diff(cuts)).tolist():
             rows = slice(cuts[g], cuts[g + 1])
-            more, p = choose(h[rows], w["members"][g], w["member_bias"][g], member[rows])
+            more, p = choose(state[rows], members[g], member[rows])
             logs[rows] += more
             if learn:
                 grads["members"][g], grads["member_bias"][g] = h[rows].T @ p, p.sum(axis=0)
