@@ -70,6 +70,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """``docs`` without the documents in which a test n-gram occurs."""
+    """``docs`` without the documents in which a test n-gram occurs.
+
+    Null and empty texts stay, and so do repeated rows of clean documents.
+    """
     hit = find_contamination(docs, benchmark, n).where("n_hit > 0").select("document_key").distinct()
     return docs.join(hit, document_key(docs) == hit["document_key"], "left_anti")

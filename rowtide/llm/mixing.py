@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.text import document_key, split_words
+from rowtide.llm.text import document_key, packed, split_words, unpacked
 from rowtide.sources.tables import materialize
 
 SLICE_ROWS = 20_000
@@ -70,7 +70,8 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], place: Colum
 
 def queue_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), budget: float = 1.5, max_repeats: int = 2,
                   seed: int = 42) -> DataFrame:
-    """One row per document: ``doc_id, document_key, size, source_size, target, finish, servings``.
+    """One row per document: ``doc_id, document_key, size, source_size, target, finish, servings,
+    of_source``.
 
     ``size`` is the number of words (0 for null), ``finish`` the virtual finish
     time of the first pass, and ``servings`` lists for each pass how many words
@@ -96,20 +97,20 @@ def queue_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), budget: flo
     return queued.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
         "doc_id", "document_key", "size", "source_size", "target",
         F.coalesce(F.try_divide("total", "target"), F.lit(0.0)).alias("finish"),
-        F.array(*[served(nth) for nth in range(max_repeats)]).alias("servings"))
+        F.array(*[served(nth) for nth in range(max_repeats)]).alias("servings"), "of_source")
 
 
 def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), budget: float = 1.5, max_repeats: int = 2,
                 seed: int = 42) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, a row for each serving, sorted
     globally by virtual finish time. A text cut at the end of the budget keeps
-    its first words, joined by one space.
+    its first words, joined by one space. Null and empty texts are left out, repeated
+    rows count as documents of their own, and an empty table gives no rows.
     """
-    queue = queue_sources(docs, weights, budget, max_repeats, seed).dropDuplicates(["document_key"])
-    queue = queue.select(F.col("document_key").alias("of_document"), "size", "finish", F.posexplode("servings").alias("nth", "served"),
+    queue = queue_sources(docs, weights, budget, max_repeats, seed).dropDuplicates(["document_key", "of_source"])
+    queue = queue.select("document_key", "of_source", "size", "finish", F.posexplode("servings").alias("nth", "served"),
                          (F.col("source_size") / F.col("target")).alias("round")).where("served > 0")
-    mixed = docs.join(queue, document_key(docs) == F.col("of_document")).sort(
-        F.col("finish") + F.col("nth") * F.col("round"), "of_document")
-    cut = F.array_join(F.slice(split_words(docs["text"]), 1, F.col("served").cast("int")), " ")
-    text = F.when(F.col("served") < F.col("size"), cut).otherwise(docs["text"])
-    return mixed.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    same = (F.col("of_document") == F.col("document_key")) & F.col("row.source").eqNullSafe(F.col("of_source"))
+    mixed = packed(docs).join(queue, same).sort(F.col("finish") + F.col("nth") * F.col("round"), "of_document")
+    cut = F.array_join(F.slice(split_words(F.col("row.text")), 1, F.col("served").cast("int")), " ")
+    return unpacked(mixed, docs, text=F.when(F.col("served") < F.col("size"), cut).otherwise(F.col("row.text")))

@@ -24,7 +24,7 @@ from math import log10
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.text import document_key
+from rowtide.llm.text import document_key, packed, unpacked
 from rowtide.sources.tables import materialize
 
 # Known forms: (kind, pattern, group that holds the secret, its least length).
@@ -171,16 +171,18 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01, most_z: float = 3.5)
 
 
 def redact_secrets(docs: DataFrame, false_rate: float = 0.01, mark: str = "<secret>") -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mark``."""
-    spans = find_secrets(docs, false_rate).where(F.size("spans") > 0).select(
-        F.col("document_key").alias("of_document"), F.col("spans").alias("secret_spans")).dropDuplicates(["of_document"])
-    part = lambda begin, end: F.substring(docs["text"], begin + 1, end - begin)
+    """``docs`` with each secret in ``text`` replaced by ``mark``.
+
+    Every row stays, repeated ones too; null texts stay null.
+    """
+    spans = find_secrets(docs, false_rate).where(F.size("spans") > 0).select("document_key", "spans").dropDuplicates(["document_key"])
+    whole = F.col("row.text")
+    part = lambda begin, end: F.substring(whole, begin + 1, end - begin)
     step = lambda done, s: F.struct(
         F.when(s["start"] >= done["upto"], F.concat(done["out"], part(done["upto"], s["start"].cast("int")), F.lit(mark)))
         .otherwise(done["out"]).alias("out"),
         F.greatest(done["upto"], s["end"].cast("int")).alias("upto"))
-    clean = F.aggregate("secret_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("upto")), step,
-                        lambda done: F.concat(done["out"], part(done["upto"], F.char_length(docs["text"]))))
-    text = F.when(F.col("secret_spans").isNull(), docs["text"]).otherwise(clean)
-    return docs.join(spans, document_key(docs) == F.col("of_document"), "left").select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    clean = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("upto")), step,
+                        lambda done: F.concat(done["out"], part(done["upto"], F.char_length(whole))))
+    found = packed(docs).join(spans, F.col("of_document") == F.col("document_key"), "left")
+    return unpacked(found, docs, text=F.when(F.col("spans").isNull(), whole).otherwise(clean))

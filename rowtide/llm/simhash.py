@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.components import components
-from rowtide.llm.text import document_key
+from rowtide.llm.text import document_key, packed, unpacked
 from rowtide.sources.tables import materialize
 
 SEED = 42
@@ -179,8 +179,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id."""
+    """``docs`` with one document of each group, the one with the smallest id.
+
+    Of repeated rows one stays, and of all null and empty texts. An empty table
+    gives no rows.
+    """
     groups = near_duplicates(docs, shingle, distance)
     first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "document_key"))["document_key"].alias("keep"))
-    single = docs.withColumn("_key", document_key(docs)).dropDuplicates(["_key"])
-    return single.join(first.select("keep"), F.col("_key") == F.col("keep"), "left_semi").select(docs.columns)
+    single = packed(docs).dropDuplicates(["of_document"])
+    return unpacked(single.join(first, F.col("of_document") == F.col("keep"), "left_semi"), docs)

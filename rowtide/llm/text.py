@@ -44,3 +44,14 @@ def document_key(docs: DataFrame) -> Column:
     """Identifies a document by its id and text, also where ids are null or
     repeated; rows that agree in both get equal results anyway."""
     return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``row`` and its ``of_document``, the document key, so that
+    no other column can clash with a name that an operator uses."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), document_key(docs).alias("of_document"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` out of ``row``, some of them changed."""
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
