@@ -42,6 +42,8 @@ REPORTS = {
     "late_records": reports.late_records,
     "reconcile_target": mirror.reconcile_target,
     "sample_notes": mirror.sample_notes,
+    "source_history": mirror.source_history,
+    "field_changes": mirror.field_changes,
     "strict_rejected_keys": strict.strict_rejected_keys,
 }
 

@@ -33,6 +33,16 @@ def mirror_source(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB
     return spark.read.schema(SOURCE_SCHEMA).parquet(out).select(*M.SOURCE_COLUMNS)
 
 
+def source_history(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
+    """Every state that a source sample or note has had, with the time it held."""
+    return M.source_history(T.materialize(M.source_events(T.feed_table(spark, tables_dir), spec)))
+
+
+def field_changes(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
+    """The audit log of the source tables: each changed field with its old and new value."""
+    return M.field_changes(T.feed_table(spark, tables_dir), spec)
+
+
 def _target_and_source(spark: SparkSession, tables_dir: str, spec: S.FeedSpec, clock) -> tuple[DataFrame, DataFrame]:
     target = A.apply_changes(T.target_table(spark, tables_dir), changes_of(spark, tables_dir, spec), clock)
     # Samples and notes are read apart, so the feed is parsed once for both.

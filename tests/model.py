@@ -337,23 +337,33 @@ def apply(target_rows, change_list, clock, versions=None):
 
 # ---------------------------------------------------------------- source tables
 
-def mirror(rows):
-    """The last event of each source row, by table and row id."""
-    state = {}
+def row_id(e):
+    """The key of the source row that a record is about."""
+    key = parse(decode(e["key"]))
+    found = coerce_key(get(key, "Id")) if key is not None else None
+    if found is None:
+        found = e["event_key"] if (e["kind"] or "").startswith("parent") else e["info_id"]
+    return found
+
+
+def source_events(rows):
+    """The state that each event gives its source row, in order."""
+    out = []
     for e in sorted(records(rows, child_ops=("c", "u", "r")), key=ord_of):
         if e["kind"] is None or e["reason"] == "invalid":
             continue
-        parent = e["kind"].startswith("parent")
-        key = parse(decode(e["key"]))
-        row_id = coerce_key(get(key, "Id")) if key is not None else None
-        if row_id is None:
-            row_id = e["event_key"] if parent else e["info_id"]
-        if row_id is not None and row_id > 0:
-            gone = e["kind"].endswith("delete")
-            state[("Samples" if parent else "SamplesAdditionalInfo", row_id)] = dict(
-                deleted=gone, sample_id=None if gone else row_id if parent else e["parent_key"],
-                first_name=e["first_name"], last_name=e["last_name"], info=e["info"], order=ord_of(e))
-    return state
+        parent, gone, key = e["kind"].startswith("parent"), e["kind"].endswith("delete"), row_id(e)
+        if key is not None and key > 0:
+            out.append(dict(
+                table="Samples" if parent else "SamplesAdditionalInfo", row_id=key,
+                deleted=gone, sample_id=None if gone else key if parent else e["parent_key"],
+                first_name=e["first_name"], last_name=e["last_name"], info=e["info"], order=ord_of(e)))
+    return out
+
+
+def mirror(rows):
+    """The last event of each source row, by table and row id."""
+    return {(e["table"], e["row_id"]): e for e in source_events(rows)}
 
 
 def problems(table, source):
