@@ -10,8 +10,8 @@ really clears a column. Strict mode changes only that:
   sample (a parent by its key, a note by the sample it points to);
 * changes apply in event order within a transaction, and transactions in
   the order they close;
-* a note delete really clears the note columns of its sample, and a note
-  moved to another sample is cleared from the old one;
+* a note delete really clears the note columns of its sample if they hold that
+  note, and a note moved to another sample is cleared from the old one;
 * a parent name or note given as JSON null clears the column instead of
   writing an empty text, the text ``null`` or 0;
 * events without a usable key (absent, not an integer, or not above 0) are
@@ -69,7 +69,7 @@ def _extra(spec: S.FeedSpec):
     return extra
 
 
-def _change(action, key, first=None, last=None, info_id=None, info=None, sets=(False, False, False, False)):
+def _change(action, key, first=None, last=None, info_id=None, info=None, sets=(False, False, False, False), clears=False):
     return F.struct(
         F.lit(action).alias("action"), key.alias("sample_id"),
         (first if first is not None else _null_s()).alias("first_name"),
@@ -77,6 +77,8 @@ def _change(action, key, first=None, last=None, info_id=None, info=None, sets=(F
         (info_id if info_id is not None else _null_l()).alias("info_id"),
         (info if info is not None else _null_s()).alias("info"),
         *[(s if isinstance(s, F.Column) else F.lit(s)).alias("set_" + c) for s, c in zip(sets, S.VALUE_COLUMNS)],
+        # The note in ``info_id`` has left the sample.
+        F.lit(clears).alias("clears"),
     )
 
 
@@ -103,12 +105,12 @@ def strict_changes(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFram
         .when((k == S.PARENT_DELETE) & usable_parent, _change(C.DELETE, key))
         .when((k == S.CHILD_UPSERT) & usable_child,
               _change(C.UPSERT, pk, info_id=info_id, info=info, sets=(False, False, True, True)))
-        .when((k == S.CHILD_DELETE) & usable_child, _change(C.UPSERT, pk, sets=(False, False, True, True)))
+        .when((k == S.CHILD_DELETE) & usable_child, _change(C.UPSERT, pk, info_id=F.col("info_id"), clears=True))
     )
     # A note moved away leaves its old sample without that note.
     second_change = F.when(
         (k == S.CHILD_UPSERT) & (F.col("op") == "u") & usable_child & moved,
-        _change(C.UPSERT, F.col("_old_key"), sets=(False, False, True, True)),
+        _change(C.UPSERT, F.col("_old_key"), info_id=F.col("info_id"), clears=True),
     )
     arr = F.filter(
         F.array(
@@ -124,6 +126,32 @@ def strict_changes(events: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFram
     )
 
 
+def _clear_lost_notes(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` with the note columns cleared of those samples that lost the note they hold.
+
+    A sample holds the note written last, at first the stored one. It ends without
+    a note if that very note left it later. Both orders come from aggregates
+    per note and then per sample, which combine before the shuffle.
+    """
+    order = changes.schema["change_ord"].dataType
+    written = changes.where("clears OR set_info").select("sample_id", "info_id", "clears", "change_ord").unionByName(
+        target.select("sample_id", "info_id", F.lit(False).alias("clears"), F.lit(None).cast(order).alias("change_ord")))
+    last = lambda which: F.max(F.when(which, F.struct("change_ord")))  # a stored note's order is null, the least
+    notes = written.groupBy("sample_id", "info_id").agg(
+        last(~F.col("clears")).alias("written"), last(F.col("clears")).alias("left"))
+    held = notes.where("written IS NOT NULL").groupBy("sample_id").agg(F.max(F.struct("written", "left")).alias("note"))
+    lost = held.where("note.left > note.written").select(
+        "sample_id", F.lit(C.UPSERT).alias("action"), F.col("note.left.change_ord").alias("change_ord"),
+        *[F.lit(c in ("info_id", "info")).alias("set_" + c) for c in S.VALUE_COLUMNS])
+    return changes.drop("clears").unionByName(lost, allowMissingColumns=True)
+
+
+def apply_strict(target: DataFrame, events: DataFrame, spec: S.FeedSpec = S.LAB_FEED, clock=None) -> DataFrame:
+    """The table that the accepted ``events`` leave in strict mode."""
+    changes = T.materialize(strict_changes(events, spec))
+    return A.apply_changes(target, _clear_lost_notes(target, changes), clock)
+
+
 def strict_rejected(events: DataFrame) -> DataFrame:
     """Accepted events that strict mode rejects for lacking a usable key."""
     k = F.col("kind")
@@ -143,4 +171,4 @@ def strict_rejected_keys(spark: SparkSession, tables_dir: str, spec: S.FeedSpec
 def sync_strict(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED, clock=None) -> DataFrame:
     """The target table after the feed, in strict mode."""
     events = T.materialize(E.accepted_events(T.feed_table(spark, tables_dir), spec, extra=_extra(spec)))
-    return A.apply_changes(T.target_table(spark, tables_dir), strict_changes(events, spec), clock)
+    return apply_strict(T.target_table(spark, tables_dir), events, spec, clock)

@@ -203,7 +203,7 @@ def run_strict(spark, events, gaps=None):
     target = spark.createDataFrame([(*STORED, None)], A.TARGET_SCHEMA).withColumn(
         "updated_at", F.lit(OLD).cast("timestamp"))
     ev = E.accepted_events(feed, SPEC, extra=ST._extra(SPEC))
-    table = A.apply_changes(target, ST.strict_changes(ev, SPEC), CLOCK)
+    table = ST.apply_strict(target, ev, SPEC, CLOCK)
     return sorted(tuple(r) for r in table.select(
         "sample_id", "first_name", "last_name", "info_id", "info",
         (F.col("updated_at") == F.lit(CLOCK).cast("timestamp")).alias("touched")).collect())
@@ -220,6 +220,16 @@ STRICT_CASES = {
                     [(1, "Ann", "Lee", 11, "z", True), (2, "Bo", "Ng", None, None, True)]),
     # A note delete clears the note columns.
     "note_delete_clears": ([Ch("d", {"Id": 10, "SampleId": 1})], [(1, "Ann", "Lee", None, None, True)]),
+    # Another note's delete or move leaves the stored note.
+    "other_note_deleted": ([Ch("d", {"Id": 90, "SampleId": 1})], [(1, "Ann", "Lee", 10, "x", True)]),
+    "other_note_moved": ([Ch("u", {"Id": 90, "SampleId": 2, "AdditionalInformation": "y"},
+                             before={"Id": 90, "SampleId": 1, "AdditionalInformation": "y"})],
+                         [(1, "Ann", "Lee", 10, "x", True), (2, None, None, 90, "y", True)]),
+    # A note written after the deleted one stays, and so does one written again.
+    "later_note_stays": ([Ch("c", {"Id": 11, "SampleId": 1, "AdditionalInformation": "z"}), Ch("d", {"Id": 10, "SampleId": 1})],
+                         [(1, "Ann", "Lee", 11, "z", True)]),
+    "note_written_again": ([Ch("d", {"Id": 10, "SampleId": 1}), Ch("c", {"Id": 10, "SampleId": 1, "AdditionalInformation": "w"})],
+                           [(1, "Ann", "Lee", 10, "w", True)]),
     # An unusable key is rejected instead of written under key 0.
     "unusable_key": ([P("c", {"id": "abc", "Id": 5, "PatientFirstName": "Bo", "PatientLastName": "Ng"})], [ANN]),
     # A JSON null name clears the name; an absent name keeps it.
