@@ -6,7 +6,9 @@ statement per event:
 
 1. Executors insert the net changes into a staging table, in statement
    batches of ``batch_size`` rows that are also flushed at least every
-   ``flush_ms``; a failed batch is retried up to ``retries`` times.
+   ``flush_ms``; a failed batch is retried up to ``retries`` times. The table
+   is unique on ``(batch_id, sample_id)`` and ignores repeats, because Spark may
+   run a task twice, and a repeated task stages the same rows.
 2. The driver commits, in one retried transaction, the deletes, the upsert
    of the staged rows, a progress mark for the batch id and the removal of
    its staging rows. A batch whose progress mark exists is skipped, so a
@@ -15,6 +17,7 @@ statement per event:
 The connection comes from the caller: ``connect`` is a picklable callable
 returning a DB-API connection (credentials stay with the caller). The
 statements use PostgreSQL syntax; ``upsert_sql`` replaces the default upsert.
+``create_statements`` gives the two tables that the sink needs beside the target.
 """
 
 from __future__ import annotations
@@ -86,7 +89,17 @@ def _with_retries(fn, retries: int):
 
 def insert_statement(target: JdbcTarget) -> str:
     marks = ", ".join([target.param] * len(STAGE_COLUMNS))
-    return f"INSERT INTO {target.staging_table} ({', '.join(STAGE_COLUMNS)}) VALUES ({marks})"
+    return (f"INSERT INTO {target.staging_table} ({', '.join(STAGE_COLUMNS)}) VALUES ({marks}) "
+            "ON CONFLICT (batch_id, sample_id) DO NOTHING")
+
+
+def create_statements(target: JdbcTarget) -> list[str]:
+    """The statements that create the staging and the progress table."""
+    types = {"batch_id": "bigint NOT NULL", "sample_id": "bigint NOT NULL", "info_id": "bigint",
+             "first_name": "text", "last_name": "text", "info": "text"}
+    columns = ", ".join(f"{c} {types.get(c, 'boolean NOT NULL')}" for c in STAGE_COLUMNS)
+    return [f"CREATE TABLE IF NOT EXISTS {target.staging_table} ({columns}, PRIMARY KEY (batch_id, sample_id))",
+            f"CREATE TABLE IF NOT EXISTS {target.progress_table} (batch_id bigint PRIMARY KEY)"]
 
 
 def stage_rows(rows: Iterable[tuple], target: JdbcTarget) -> int:

@@ -1,4 +1,4 @@
-"""Keeps the target table current from a feed that goes on growing.
+"""Keeps the target current from a feed that goes on growing, as stored files or in a database.
 
 All that a job must remember lies in one folder: read positions, open sessions,
 and the versions of the table. Each run continues where the last one ended,
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide import spec as S
+from rowtide.operators.changes import route_changes
+from rowtide.sinks.jdbc import JdbcTarget, jdbc_sink_fn
 from rowtide.sources import feed as FD
 from rowtide.streaming import sync as ST
 
@@ -37,6 +39,26 @@ def keep_in_sync(spark: SparkSession, feed: DataFrame, target: DataFrame, job_di
     than ``lateness`` after later ones. ``synced_table`` reads the result.
     """
     run = ST.StreamRun(spark, job_dir)
+    return _follow(run, feed, ST.apply_batch_fn(run, target, clock), spec, lateness, trigger, until_read, final)
+
+
+def keep_database_in_sync(spark: SparkSession, feed: DataFrame, database: JdbcTarget, job_dir: str,
+                          spec: S.FeedSpec = S.LAB_FEED, clock=None, lateness: str = "30 minutes",
+                          trigger: str = "10 seconds", until_read: bool = False, final: bool = False) -> dict:
+    """``keep_in_sync`` for a table in a relational database, which exists already.
+
+    Each micro-batch reaches the table in one transaction, together with a mark in
+    the progress table. A batch that runs again after a failure is thereby known.
+    Each ``job_dir`` needs a progress and a staging table of its own, as both number batches.
+    """
+    run = ST.StreamRun(spark, job_dir)
+    return _follow(run, feed, jdbc_sink_fn(database, route_changes, clock), spec, lateness, trigger, until_read, final)
+
+
+def _follow(run: ST.StreamRun, feed: DataFrame, sink, spec: S.FeedSpec, lateness: str, trigger: str, until_read: bool,
+            final: bool) -> dict:
+    """Hands the closed sessions of ``feed`` to ``sink``, from where the last run ended."""
+    spark = run.spark
     run.ensure_control()
     records = feed.select(*FD.FEED_COLUMNS).unionByName(FD.read_feed_stream(spark, run.control))
     name = f"rowtide_continuous_{uuid.uuid4().hex[:8]}"
@@ -45,7 +67,7 @@ def keep_in_sync(spark: SparkSession, feed: DataFrame, target: DataFrame, job_di
     query = (
         ST.session_stream(records, spec, lateness).writeStream.queryName(name).outputMode("append")
         .option("checkpointLocation", run.checkpoint("continuous"))
-        .foreachBatch(ST.apply_batch_fn(run, target, clock)).trigger(processingTime=trigger).start()
+        .foreachBatch(sink).trigger(processingTime=trigger).start()
     )
     try:
         if until_read or final:
