@@ -57,7 +57,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
         normal_words(docs["text"]).alias("words"),
     ).select(
         "row", "doc_id", "document_key", F.size("words").alias("n_words"),
-        F.posexplode_outer(F.concat(*[found(k) for k in lengths])).alias("nth", "w"),
+        F.concat(*[found(k) for k in lengths]).alias("windows"),
+    ).select(
+        # No row may carry the words: they would be copied for each of them.
+        "row", "doc_id", "document_key", "n_words", F.posexplode_outer("windows").alias("nth", "w"),
     ).select("row", "doc_id", "document_key", "n_words", "nth", "w.*")
     # A document's first window stays as well, so that each document keeps a row.
     hits = spans.join(grams, ["ngram", "length"], "left").where("item_id IS NOT NULL OR nth IS NULL OR nth = 0")
