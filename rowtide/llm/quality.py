@@ -12,9 +12,12 @@ language references and the distances is shuffled.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.json import lit
 from rowtide.llm.text import split_words
 from rowtide.sources.tables import materialize
 
@@ -61,12 +64,11 @@ def measure(docs: DataFrame, run: int = 3) -> DataFrame:
                 (F.col("chars") - sum((F.col(c) for c in HISTOGRAM[:-1]), F.lit(0))).cast("double")).alias("histogram"))
 
 
-def language_references(docs: DataFrame, common: int = 30, languages: int = 200) -> list[dict]:
+def language_references(docs: DataFrame, common: int = 30) -> list[dict]:
     """Character classes and common words of each language, from all documents.
 
-    Returns ``{"lang": label, "classes": shares, "words": {word: share}}`` for the labels in
-    ``lang``, the null label among them; of more than ``languages`` labels, the
-    ones with most words. Only these few rows reach the driver.
+    Returns ``{"lang": label, "classes": shares, "words": {word: share}}`` for every label in
+    ``lang``, the null label among them. Only these rows, one for each label, reach the driver.
     """
     m = measure(docs)
     classes = m.groupBy("lang").agg(
@@ -74,7 +76,7 @@ def language_references(docs: DataFrame, common: int = 30, languages: int = 200)
     top = m.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(
         F.expr(f"approx_top_k(word, {common}, 10000)").alias("top"))
     words = {r["lang"]: r["top"] for r in top.collect()}
-    rows = classes.where("n > 0").orderBy(F.desc("n"), "lang").limit(languages).collect()
+    rows = classes.where("n > 0").orderBy("lang").collect()
     return [{"lang": r["lang"], "classes": [r[c] / sum(r[x] for x in HISTOGRAM) for c in HISTOGRAM],
              "words": {t["item"]: t["count"] / r["n"] for t in words[r["lang"]]}} for r in rows]
 
@@ -94,24 +96,32 @@ def with_distance(measured: DataFrame, references: list[dict]) -> DataFrame:
     mean of the distances of the two histograms (0: alike, 1: nothing in
     common). Both are null if there are no references or no words.
     """
-    index = sorted({w for r in references for w in r["words"]})
-    if not index:
+    shares = {}
+    for nth, r in enumerate(references):
+        for w, share in r["words"].items():
+            shares.setdefault(w, []).append({"nth": nth, "q": share})
+    if not shares:
         return measured.withColumns({"distance": F.lit(None).cast("double"), "nearest": F.lit(None).cast("string")})
-    shares = F.create_map(*[F.lit(x) for w in index for x in (w, [r["words"].get(w, 0.0) for r in references])])
-    known = F.array(*[F.struct(F.lit(r["lang"]).cast("string").alias("lang"), F.lit(r["classes"]).alias("classes"), F.lit(sum(r["words"].values())).alias("common"))
-                      for r in references])
+    # As JSON, the references are one constant of the plan, however many languages there are.
+    constant = lambda value, schema: F.from_json(F.lit(json.dumps(value)), schema)
+    known = constant([{"lang": r["lang"], "classes": r["classes"], "common": sum(r["words"].values())} for r in references],
+                     "array<struct<lang: string, classes: array<double>, common: double>>")
+    languages = constant(shares, "map<string, array<struct<nth: int, q: double>>>")
     n = F.size("words").cast("double")
-    df = measured.withColumn("common", F.filter("words", lambda w: w.isin(index)))
+    df = measured.withColumn("common", F.expr(f"filter(words, w -> w IN ({', '.join(map(lit, sorted(shares)))}))"))
     df = df.withColumn("seen", F.transform(F.array_distinct("common"), lambda w: F.struct(
-        ((F.size("common") - F.size(F.array_remove("common", w))) / n).alias("p"), F.element_at(shares, w).alias("q"))))
+        ((F.size("common") - F.size(F.array_remove("common", w))) / n).alias("p"), F.element_at(languages, w).alias("known"))))
+    # A common word adds half its share in the text and half its share in the language
+    # to their divergence, less what the two have in common.
+    df = df.withColumn("shared", F.flatten(F.transform("seen", lambda s: F.transform(s["known"], lambda k: F.struct(
+        k["nth"].alias("nth"), ((s["p"] + k["q"]) / 2 - _divergence(s["p"], k["q"])).alias("part"))))))
     df = df.withColumn("own_classes", F.transform("histogram", lambda x: F.try_divide(x, _sum(F.col("histogram")))))
 
     def distance(ref: Column, nth: Column) -> Column:
         by_class = _sum(F.zip_with("own_classes", ref["classes"], _divergence))
-        # A common word that the text lacks adds half its share in the language.
-        lacking = (ref["common"] - _sum(F.col("seen"), lambda s: F.get(s["q"], nth))) / 2
-        others = _divergence(1 - F.size("common") / n, 1 - ref["common"])
-        by_word = _sum(F.col("seen"), lambda s: _divergence(s["p"], F.get(s["q"], nth))) + lacking + others
+        common = F.size("common") / n
+        shared = _sum(F.filter("shared", lambda s: s["nth"] == nth), lambda s: s["part"])
+        by_word = (common + ref["common"]) / 2 - shared + _divergence(1 - common, 1 - ref["common"])
         root = lambda x: F.sqrt(F.greatest(x, F.lit(0.0)))
         return (root(by_class) + root(by_word)) / 2
 

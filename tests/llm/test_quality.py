@@ -1,13 +1,15 @@
 import os
 import random
 import string
+import unicodedata
 from collections import Counter
+from math import log2, sqrt
 
 import pytest
 import samples
 from conftest import data_dir
 
-from rowtide.llm.quality import judge_quality
+from rowtide.llm.quality import judge_quality, language_references, measure, with_distance
 
 
 def counts(text):
@@ -32,6 +34,37 @@ def test_counts_equal_brute_force(spark):
     assert got == sorted(want, key=repr)
 
 
+def jensen_shannon(p, q):
+    half = lambda x, y: x * log2(2 * x / (x + y)) / 2 if x else 0
+    return sqrt(max(0, sum(half(x, y) + half(y, x) for x, y in zip(p, q))))
+
+
+def class_shares(text):
+    of = lambda c: ("space" if c in " \t\n\x0b\x0c\r" else "symbol" if c in "#*$%&|<>" else "upper" if unicodedata.category(c) == "Lu"
+                    else "digit" if c in string.digits else "stop" if c in ".,;:!?'\"()-" else "rest")
+    n = Counter(map(of, text))
+    return [n[c] / len(text) for c in ("space", "symbol", "upper", "digit", "stop", "rest")]
+
+
+def test_distance_equals_brute_force_in_many_languages(spark):
+    rows = [r for r in samples.documents() if samples.words(r[1])]
+    docs = samples.frame(spark, rows)
+    own = language_references(docs)
+    # Made up for this test: 250 languages, each with common words of its own.
+    refs = [dict(r, lang=f"l{i}", words={w if i % 3 else f"{w}'\\{i}": q / (1 + i % 7) for w, q in r["words"].items()})
+            for i, r in enumerate(own * (250 // len(own) + 1))]
+    index = {w for r in refs for w in r["words"]}
+    got = {r.doc_id: r for r in with_distance(measure(docs), refs).collect()}
+    for doc_id, text, *_ in rows[:40]:
+        words = samples.words(text)
+        n = Counter(w for w in words if w in index)
+        rest = 1 - sum(n.values()) / len(words)
+        distance = lambda r: (jensen_shannon(class_shares(text), r["classes"]) + jensen_shannon(
+            [rest, *[n[w] / len(words) for w in index]],
+            [1 - sum(r["words"].values()), *[r["words"].get(w, 0) for w in index]])) / 2
+        assert got[doc_id].distance == pytest.approx(min(map(distance, refs)), abs=1e-6)
+
+
 def test_text_unlike_any_language_fails(spark):
     rows = samples.documents()
     junk = " ".join(f"{i}$$%%%{i * 7}&&" for i in range(300))  # made up for this test
