@@ -68,18 +68,14 @@ def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_scope(spark: SparkSession, tables_dir: str, marker_topic: str = S.LAB_FEED.marker_topic) -> DataFrame:
     """Records of the captured tables and the marker topic, without snapshot
-    reads or tombstones. The capture list is a connector setting; it is
-    broadcast only after its size is checked."""
-    feed = T.feed_table(spark, tables_dir)
-    cap = T.capture_table(spark, tables_dir)
-    topics = cap.where(F.col("captured")).select("topic").union(
-        spark.createDataFrame([(marker_topic,)], "topic string")
-    ).distinct()
+    reads or tombstones. The capture list is a connector setting with a row for
+    each table of the database, so its topics become a filter of the scan."""
+    captured = T.capture_table(spark, tables_dir).where("captured").select("topic").distinct().collect()
+    feed = FD.scan_topics(T.feed_table(spark, tables_dir), [*(r.topic for r in captured), marker_topic])
     E.ensure_json_conf(feed)
     op = J.field_sql(E.parse_value_sql("value"), "op")
     snapshot = F.expr(f"coalesce({J.kind_sql(op)} = 'string' AND try_variant_get({op}, '$', 'string') = 'r', false)")
-    kept = feed.where(F.col("value").isNotNull() & ~snapshot)
-    return kept.join(T.small_side(topics), "topic", "left_semi").select(*FD.FEED_COLUMNS)
+    return feed.where(F.col("value").isNotNull() & ~snapshot)
 
 
 def dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
