@@ -223,26 +223,22 @@ def stale_child_moves(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S
 def tx_completeness(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     """Announced event count of each ended transaction against the data
     events received for it."""
-    feed = T.feed_table(spark, tables_dir)
-    p = E.parsed_records(feed, spec)
-    ends = p.where(F.col("topic").endswith(spec.marker_suffix) & (F.col("kind") == S.TX_END))
     cnt = J.field_sql("_v", "event_count")
-    expected = (f"CASE WHEN schema_of_variant({cnt}) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
-                f"THEN try_variant_get({cnt}, '$', 'bigint') END")
-    ends = ends.selectExpr(
-        "tx_id", f"named_struct('timestamp', timestamp, 'partition', partition, 'offset', offset, "
-                 f"'expected', {expected}) AS m",
-    ).groupBy("tx_id").agg(F.max("m").alias("m"))
-    data = p.where(
-        F.col("topic").isin(spec.parent_topic, spec.child_topic)
-        & F.col("kind").isin(*S.DATA_KINDS) & J.is_object("image")
-    ).select("topic", "partition", "offset", "tx_id").dropDuplicates(FD.RECORD_ID)
-    recv = data.groupBy("tx_id").agg(F.count(F.lit(1)).alias("received"))
-    j = ends.join(recv, "tx_id", "left")
-    expected = F.col("m")["expected"]
-    received = F.coalesce(F.col("received"), F.lit(0)).cast("bigint")
-    return j.select("tx_id", expected.alias("expected"), received.alias("received"),
-                    F.coalesce(expected == received, F.lit(False)).alias("complete"))
+    # What a record counts as is worked out before repeats go, which keeps the filters
+    # on it above the parse: below, each would parse every value again.
+    recs = E.parsed_records(T.feed_table(spark, tables_dir), spec).selectExpr(
+        *FD.RECORD_ID, "timestamp", "tx_id",
+        f"endswith(topic, {J.lit(spec.marker_suffix)}) AND kind <=> '{S.TX_END}' AS ends",
+        f"topic IN ({J.lit(spec.parent_topic)}, {J.lit(spec.child_topic)}) AND coalesce(kind IN {tuple(S.DATA_KINDS)}, false)"
+        f" AND coalesce({J.is_object_sql('image')}, false) AS is_data",
+        f"CASE WHEN schema_of_variant({cnt}) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
+        f"THEN try_variant_get({cnt}, '$', 'bigint') END AS expected",
+    ).dropDuplicates(FD.RECORD_ID)
+    marker = "named_struct('timestamp', timestamp, 'partition', partition, 'offset', offset, 'expected', expected)"
+    return recs.groupBy("tx_id").agg(
+        F.expr(f"max(CASE WHEN ends THEN {marker} END) AS m"), F.count_if("is_data").alias("received"),
+    ).where("m IS NOT NULL").selectExpr(
+        "tx_id", "m.expected AS expected", "received", "coalesce(m.expected = received, false) AS complete")
 
 
 def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -317,6 +317,11 @@ def test_tx_completeness(spark, case):
     assert rows(R.tx_completeness(spark, case["dir"])) == want
 
 
+def test_tx_completeness_parses_the_feed_once(spark, case):
+    plan = R.tx_completeness(spark, case["dir"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_hot_keys_and_heavy_keys(spark, case):
     per = Counter(c["sample_id"] for c in case["changes"])
     ups = Counter(c["sample_id"] for c in case["changes"] if c["action"] == "upsert")
