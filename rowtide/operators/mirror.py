@@ -30,7 +30,17 @@ def source_events(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
     in its image. Events without a key above zero are ignored. A delete has null
     values.
     """
-    ev = E.records(feed, spec.with_snapshots(), record_key=True).where(F.col("kind").isin(*S.DATA_KINDS))
+    return states(source_records(feed, spec))
+
+
+def source_records(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
+    """The classified records that tell of source rows: snapshot reads count, and keys are read."""
+    return E.records(feed, spec.with_snapshots(), record_key=True)
+
+
+def states(records: DataFrame) -> DataFrame:
+    """:func:`source_events` of records that are classified already."""
+    ev = records.where(F.col("kind").isin(*S.DATA_KINDS))
     parent = F.col("kind").isin(S.PARENT_UPSERT, S.PARENT_DELETE)
     deleted = F.col("kind").isin(S.PARENT_DELETE, S.CHILD_DELETE)
     return ev.withColumn("row_id", _row_id()).where("row_id > 0").select(
@@ -49,8 +59,13 @@ def source_rows(feed: DataFrame, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
 
     Deleted rows stay, with null values.
     """
+    return last_states(source_events(feed, spec))
+
+
+def last_states(events: DataFrame) -> DataFrame:
+    """The last of the ``source_events`` of every source row."""
     last = F.max(F.struct("last_ord", *STATE)).alias("last")
-    rows = source_events(feed, spec).groupBy("table_name", "row_id").agg(last)
+    rows = events.groupBy("table_name", "row_id").agg(last)
     return rows.select("table_name", "row_id", "last.*").select(*SOURCE_COLUMNS, "last_ord")
 
 

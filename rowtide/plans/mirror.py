@@ -13,7 +13,6 @@ from rowtide.operators import changes as C
 from rowtide.operators import events as E
 from rowtide.operators import mirror as M
 from rowtide.operators import sessions as SS
-from rowtide.plans.batch import changes_of
 from rowtide.plans.sync import next_version
 from rowtide.sources import tables as T
 
@@ -44,9 +43,13 @@ def field_changes(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB
 
 
 def _target_and_source(spark: SparkSession, tables_dir: str, spec: S.FeedSpec, clock) -> tuple[DataFrame, DataFrame]:
-    target = A.apply_changes(T.target_table(spark, tables_dir), changes_of(spark, tables_dir, spec), clock)
-    # Samples and notes are read apart, so the feed is parsed once for both.
-    return target, T.materialize(M.source_rows(T.feed_table(spark, tables_dir), spec))
+    # The feed is parsed once for the target and the source. Only the source knows
+    # snapshot reads of notes; the sync skips them.
+    recs = T.materialize(M.source_records(T.feed_table(spark, tables_dir), spec))
+    synced = E.accepted(recs).where((F.col("kind") != S.CHILD_UPSERT) | F.col("op").isin(*spec.child_upsert_ops))
+    changes = C.route_changes(SS.tx_sessions(synced, spec))
+    target = A.apply_changes(T.target_table(spark, tables_dir), changes, clock)
+    return target, T.materialize(M.last_states(M.states(recs)))  # samples and notes are read apart
 
 
 def reconcile_target(spark: SparkSession, tables_dir: str, spec: S.FeedSpec = S.LAB_FEED) -> DataFrame:
