@@ -179,13 +179,18 @@ class AttentionModel:
         np.add.at(g["ids"], x, d)
         return g
 
-    def train(self, texts: list[np.ndarray], steps: int = 1500, batch: int = 64, rate: float = 0.01, seed: int = 2) -> None:
-        """Adam on random windows of texts, given as subword ids."""
+    def train(self, texts: list[np.ndarray], steps: int = 1500, batch: int = 64, rate: float = 0.01, seed: int = 2,
+              every: bool = False) -> None:
+        """Adam on random windows of texts, given as subword ids. With ``every``, the windows
+        cover all texts before any comes again, in more than ``steps`` if need be."""
         run = np.concatenate([np.append(np.full(1, START), self.names[t]) for t in texts] + [np.full(self.window + 1, START)])
         rng = np.random.default_rng(seed)
+        in_turn = rng.permutation(np.arange(0, len(run) - self.window, self.window))
+        steps = max(steps, -(-len(in_turn) // batch)) if every else steps
         m, v = ({k: np.zeros_like(x) for k, x in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            at = rng.integers(0, len(run) - self.window, batch)[:, None] + np.arange(self.window)
+            at = (in_turn.take(np.arange((step - 1) * batch, step * batch), mode="wrap") if every
+                  else rng.integers(0, len(run) - self.window, batch))[:, None] + np.arange(self.window)
             for k, g in self._gradients(run[at], run[at + 1]).items():
                 m[k] = 0.9 * m[k] + 0.1 * g
                 v[k] = 0.99 * v[k] + 0.01 * g * g

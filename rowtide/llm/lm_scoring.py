@@ -3,12 +3,13 @@
 Two scores are given. The plain one takes words as independent and counts
 every word of all learning documents. The other comes from a small causal
 attention model over subwords. Its vocabulary and the shares of rare subwords
-come from all learning documents, its weights from a share of them.
+come from all learning documents, and so do its weights.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Callable, Iterator
 from copy import deepcopy
@@ -109,19 +110,19 @@ def count_subwords(docs: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
     return counts
 
 
-def fit_model(docs: DataFrame, ranks: dict[bytes, int], first_docs: int = 2_000, share: float = 0.02,
+def fit_model(docs: DataFrame, ranks: dict[bytes, int], first_docs: int = 2_000, share: float = 1.0,
               steps: int = 1500) -> AttentionModel:
-    """Counts the subwords of all texts and trains on a part of them, drawn by a hash.
+    """Counts the subwords of all texts and trains on all of them, dealt by a hash.
 
-    About ``first_docs`` texts give a first model. Groups of as many, altogether
-    ``share`` of the corpus, then train it further, each in a task, and their
-    weights are averaged. The text learned from thus grows with the corpus. An
-    empty table gives an untrained model.
+    About ``first_docs`` texts give a first model. All others, in groups of as many,
+    then train it further, each group in a task that reads all its texts, and the
+    weights are averaged. A ``share`` below 1 leaves texts out. An empty table gives an
+    untrained model.
     """
-    docs = docs.select("text").where("text IS NOT NULL")
+    docs = docs.select("doc_id", "text").where("text IS NOT NULL")
     counts = count_subwords(docs, ranks)
     total, subwords = int(counts[-1]), Subwords(ranks)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     ids = lambda text: subwords.of(text.encode().lower().split())
     texts = [ids(r["text"]) for r in docs.where(chance < first_docs / max(total, 1)).toLocalIterator()]
     model = AttentionModel.new(counts)
@@ -131,11 +132,11 @@ def fit_model(docs: DataFrame, ranks: dict[bytes, int], first_docs: int = 2_000,
 
     def train_more(group: pa.Table) -> pa.Table:
         mine, own = deepcopy(model), Subwords(ranks)
-        mine.train([own.of(t.encode().lower().split()) for t in group["text"].to_pylist()], steps // 3, rate=0.003)
+        mine.train([own.of(t.encode().lower().split()) for t in group["text"].to_pylist()], steps // 3, rate=0.003, every=True)
         return pa.table({"weights": pa.array([mine.flat()], pa.list_(pa.float32()))})
 
-    groups = int(share * total / first_docs)
-    if groups:
+    groups = math.ceil(share * total / first_docs) - 1
+    if groups > 0:
         # The texts after the first ones, in order of their chance.
         group = F.floor((chance * total / first_docs) - 1)
         drawn = docs.withColumn("group", group).where((F.col("group") >= 0) & (F.col("group") < groups))
