@@ -47,14 +47,16 @@ def measure(docs: DataFrame, run: int = 3) -> DataFrame:
     df = df.withColumn("words", split_words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     word = lambda i: F.get("words", i)
-    runs = F.when(F.size("words") >= run, F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.size("words") - run),
-        lambda i: F.struct(F.xxhash64(*[word(i + k) for k in range(run)]).alias("run"), i.alias("start")))))
+    runs = F.when(F.size("words") >= run, F.transform(
+        F.sequence(F.lit(0), F.size("words") - run), lambda i: F.xxhash64(*[word(i + k) for k in range(run)])))
     df = df.select(
         "doc_id", "lang", "words", lines.alias("lines"), runs.alias("runs"),
         F.char_length("text").alias("chars"), F.char_length(F.array_join("words", "")).alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).alias("symbol"),
         *[F.regexp_count("text", F.lit(p)).alias(c) for c, p in CLASSES.items()])
+    # Most texts repeat no run, so only the others are sorted.
+    df = df.withColumn("runs", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(F.transform(
+        "runs", lambda r, i: F.struct(r.alias("run"), i.alias("start"))))))
     df = df.withColumn("space", F.col("chars") - F.col("word_chars"))
     return df.select(
         "doc_id", "lang", "words", F.size("words").alias("n_words"), "word_chars", F.col("symbol").alias("n_symbols"),
