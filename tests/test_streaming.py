@@ -3,6 +3,7 @@ many files so that it runs in many micro-batches."""
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 import shutil
@@ -16,6 +17,7 @@ from conftest import data_dir
 from helpers import rows
 from pyspark.sql import functions as F
 from rowtide import spec as S
+from rowtide.operators import events as E
 from rowtide.plans import batch as B
 from rowtide.plans import reports as R
 from rowtide.sources import feed as FD
@@ -142,3 +144,13 @@ def test_continuous_runs_take_up_open_transactions(spark, split_feed, scratch_di
     assert read == whole.count() + 1  # and a heartbeat at the end
     assert rows(C.synced_table(spark, job)) == rows(B.apply_ordered(spark, folder))
     assert rows(C.synced_table(spark, job, version=0)) == rows(target)
+
+
+def test_values_of_other_topics_are_not_parsed(spark, monkeypatch):
+    at = datetime.datetime(2026, 3, 1)
+    topics = [S.LAB_FEED.parent_topic, S.LAB_FEED.child_topic, S.LAB_FEED.marker_topic, "other.Samples"]
+    feed = spark.createDataFrame([(None, b"{}", t, 0, i, at, 0) for i, t in enumerate(topics)], FD.FEED_SCHEMA)
+    parsed, records = [], E.records
+    monkeypatch.setattr(E, "records", lambda df, *args, **named: parsed.append(df) or records(df, *args, **named))
+    ST.session_stream(feed)
+    assert {r.topic: r.value is not None for r in parsed[0].collect()} == dict(zip(topics, (True, True, False, False)))
