@@ -154,3 +154,18 @@ def test_values_of_other_topics_are_not_parsed(spark, monkeypatch):
     monkeypatch.setattr(E, "records", lambda df, *args, **named: parsed.append(df) or records(df, *args, **named))
     ST.session_stream(feed)
     assert {r.topic: r.value is not None for r in parsed[0].collect()} == dict(zip(topics, (True, True, False, False)))
+
+
+def test_a_landed_file_is_parsed_in_several_tasks(spark, scratch_dir, capsys):
+    """The shuffle that spreads a file's records also serves to find their copies."""
+    feed, at = os.path.join(scratch_dir, "one_file"), datetime.datetime(2026, 3, 1)
+    made = [(None, b"{}", S.LAB_FEED.parent_topic, 0, i, at, 0) for i in range(100)]
+    spark.createDataFrame(made, FD.FEED_SCHEMA).coalesce(1).write.parquet(feed)
+    for stream in (ST.session_stream, ST.rejected_stream):
+        query = (stream(FD.read_feed_stream(spark, feed)).writeStream.format("noop").trigger(availableNow=True)
+                 .option("checkpointLocation", os.path.join(scratch_dir, f"one_file_{stream.__name__}")).start())
+        query.awaitTermination()
+        query.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange hashpartitioning(topic") == 1
+        assert plan.index("parseJson") < plan.index("Exchange hashpartitioning(topic")  # plans begin with their last step
